@@ -25,31 +25,23 @@ def write_shards(df: DataFrame, path: str, max_files: int = 100) -> None:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header line; fails when the target exists.
 
-    Quoting is explicit so that any string reads back unchanged: every non-null
-    value is quoted (keeping blanks, commas and quotes), a null is an unquoted
-    empty field and an empty string a quoted one.
+    Every value is quoted so blanks, commas and quotes survive; an empty string is
+    written as ``""`` and a null as an unquoted ``\\N``, so both read back as they were.
     """
-    (df.write.mode("errorifexists").options(**CSV_OPTIONS).option("quoteAll", True).csv(path))
+    df.write.format(CSV_FORMAT).mode("errorifexists").options(**CSV_WRITE_OPTIONS).save(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with a declared schema (never inferred)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
-
-
-# One format setting shared by the CSV writer and reader.
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
-    "encoding": "UTF-8",
-}
+    return spark.read.format(CSV_FORMAT).schema(schema).options(**CSV_READ_OPTIONS).load(path)
+
+
+# One format setting for the writer and the reader of exported CSV.
+CSV_FORMAT = "csv"
+_CSV_COMMON = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+CSV_WRITE_OPTIONS = {**_CSV_COMMON, "quoteAll": "true", "emptyValue": '""'}
+CSV_READ_OPTIONS = {**_CSV_COMMON, "multiLine": "true", "emptyValue": "", "mode": "FAILFAST"}
 
 
 def save_model(model: PipelineModel, path: str) -> None:
