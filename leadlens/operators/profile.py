@@ -163,3 +163,21 @@ def column_profile(records: DataFrame, columns: Sequence[str] | None = None) ->
         F.coalesce(F.col("_top_count"), F.lit(0)).cast("long").alias("top_count"),
         F.col("max_length").cast("int").alias("max_length"),
     )
+
+
+def category_variants(records: DataFrame, columns: Sequence[str] = VALUE_COUNT_COLUMNS + ACTION_COLUMNS[:1]
+                      + ("LeadCaptureChannel",)) -> DataFrame:
+    """Category values that differ only in case or surrounding blanks.
+
+    One row per column and normalised form (trimmed, lower case) that is spelled in
+    more than one way: the number of spellings, their rows, and the spellings
+    themselves in code-point order.  Shows where raw exports split one category into
+    several model categories."""
+    long = long_format(records, columns).where(F.col("value").isNotNull())
+    spellings = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    norm = F.lower(F.trim(F.col("value")))
+    g = spellings.groupBy("column_name", norm.alias("normalised")).agg(
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.sum("n").alias("n_rows"),
+        F.array_sort(F.collect_list("value")).alias("spellings"))
+    return g.where(F.col("n_spellings") > 1)

@@ -45,8 +45,12 @@ def earliest_scores(score_log: DataFrame, extra: Sequence[str] = ()) -> DataFram
     LeadNumber, ProspectID, score_id, scored_at, score and any ``extra`` columns.
     """
     carried = ["ProspectID", *extra]
+    # Partitioned by LeadNumber alone, the result joins the lead tables (also keyed
+    # by LeadNumber) without another shuffle; a model rarely scores a lead more than
+    # twice, so little map-side combining is lost.
     best = (
         score_log.where(F.col("probability").isNotNull())
+        .repartition("LeadNumber")
         .groupBy("model_version", "LeadNumber")
         .agg(F.min(F.struct(
             F.col("scored_at"), F.col("score_id"), p_contact("probability").alias("score"),

@@ -75,6 +75,10 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.column_profile(_records(spark, tables_dir))
 
 
+def category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.category_variants(_records(spark, tables_dir))
+
+
 # --- served scores --------------------------------------------------------------------------
 
 def priority_tier(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
