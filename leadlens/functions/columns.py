@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.spec import DECISION_THRESHOLD, PRIORITY_THRESHOLD
@@ -69,3 +69,10 @@ def null_safe_join_condition(left, right, keys: list[str]) -> Column:
     for k in keys:
         cond = cond & left[k].eqNullSafe(right[k])
     return cond
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a lookup table for broadcast only after checking it holds at most
+    ``max_rows`` rows; a larger table is left to the planner's shuffle joins."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

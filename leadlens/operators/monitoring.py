@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.columns import seconds_between, utc_day, week_start
+from leadlens.functions.columns import bounded_broadcast, seconds_between, utc_day, week_start
 from leadlens.functions.stats import exact_quantiles
 from leadlens.operators.evaluation import champion_only
 from leadlens.operators.profile import with_totals
@@ -37,9 +37,9 @@ def score_distribution(score_log: DataFrame) -> DataFrame:
 
 def lead_regions(arrivals: DataFrame, regions: DataFrame) -> DataFrame:
     """Region of each lead from the exact City of its first copy; 'unknown' otherwise.
-    The city table is a fixed lookup, so it joins as a broadcast."""
+    The city table is a small lookup, broadcast once its size is checked."""
     cities = first_copies(arrivals, ["City"]).select("LeadNumber", "City")
-    lookup = F.broadcast(regions.select("City", "region"))
+    lookup = bounded_broadcast(regions.select("City", "region"))
     return cities.join(lookup, "City", "left").select(
         "LeadNumber", F.coalesce(F.col("region"), F.lit("unknown")).alias("region"))
 

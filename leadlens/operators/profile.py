@@ -20,9 +20,12 @@ ACTION_COLUMNS = ("LastAction", "FinalEngagementAction")
 
 
 def with_totals(groups: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row of a grouped table (an equi-join on a
-    constant key, so the one-row side is broadcast)."""
-    return groups.withColumn("_one", F.lit(1)).join(totals.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    """Attach a one-row aggregate (a global ``agg``) to every row of a table.
+
+    The one-row side is broadcast explicitly: joined on a constant key any other
+    way, every row of the other side would hash to the same partition."""
+    one = F.broadcast(totals.withColumn("_one", F.lit(1)))
+    return groups.withColumn("_one", F.lit(1)).join(one, "_one").drop("_one")
 
 
 def long_format(df: DataFrame, columns: Sequence[str], value_name: str = "value") -> DataFrame:
