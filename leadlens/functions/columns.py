@@ -64,13 +64,6 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))).cast("double") / 1e6
 
 
-def null_safe_join_condition(left, right, keys: list[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark a lookup table for broadcast only after checking it holds at most
     ``max_rows`` rows; a larger table is left to the planner's shuffle joins."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.columns import utc_day, week_start
 from leadlens.functions.stats import binned_auc, confusion_metrics, exact_auc
+from leadlens.operators.profile import with_totals
 from leadlens.operators.served import earliest_scores, first_copies, labelled_scores, status_models
 from leadlens.spec import DECISION_THRESHOLD, PRIORITY_THRESHOLD
 
@@ -137,8 +138,7 @@ def compare_models(score_log: DataFrame, arrivals: DataFrame, registry: DataFram
                       F.max(F.when(F.col("side") == "b", F.col("auc"))).alias("challenger_auc"))
     names = registry.agg(F.max(F.when(F.col("status") == champion, F.col("model_version"))).alias("champion"),
                          F.max(F.when(F.col("status") == challenger, F.col("model_version"))).alias("challenger"))
-    one = names.withColumn("_k", F.lit(1)).join(stats.withColumn("_k", F.lit(1)), "_k") \
-        .join(auc_row.withColumn("_k", F.lit(1)), "_k")
+    one = with_totals(with_totals(names, stats), auc_row)
     empty = F.col("n_common") == 0
     return one.select(
         "champion", "challenger", "n_common",

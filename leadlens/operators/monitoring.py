@@ -212,23 +212,37 @@ def binned_features(df: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
 
 def feature_drift(arrivals: DataFrame, records: DataFrame, threshold: float = 0.1) -> DataFrame:
     """Weekly KL(current || baseline) per model input in nats, add-one smoothed over
-    the bins seen in the baseline or that week, with an alert above ``threshold``."""
+    the bins seen in the baseline or that week, with an alert above ``threshold``.
+
+    With U the union of bins, N = n + |U| and L = ln(n_base + |U|) - ln(N), every
+    baseline bin missing from the week adds (L - ln(q + 1)) / N.  Those terms are
+    summed from per-feature baseline totals, so only the week's own bins are joined
+    to the baseline; no (week, bin) pairs are generated.
+    """
     baseline = records.dropDuplicates(["LeadNumber"])
     base = binned_features(baseline).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("q_n"))
-    n_base = baseline.agg(F.count(F.lit(1)).alias("n_base"))
+    base_stats = base.groupBy("feature").agg(F.count(F.lit(1)).alias("n_bins_base"),
+                                             F.sum(F.log(F.col("q_n") + 1)).alias("s_log_q"))
+    n_base = baseline.agg(F.count(F.lit(1)).cast("double").alias("n_base"))
     current = first_copies(arrivals, [*DRIFT_EDGES, *CATEGORY_COLUMNS, "EventTime"]) \
         .withColumn("week_start", week_start("EventTime"))
     cur = binned_features(current, ["week_start"]).groupBy("week_start", "feature", "bin") \
         .agg(F.count(F.lit(1)).alias("p_n"))
-    weeks = cur.select("week_start", "feature").distinct()
-    # Baseline bins for every week: weeks x bins aggregates, never pairs of rows.
-    base_weekly = weeks.join(base, "feature")
-    u = cur.join(base_weekly, ["week_start", "feature", "bin"], "full_outer").fillna(0, ["p_n", "q_n"])
-    sizes = u.groupBy("week_start", "feature").agg(F.count(F.lit(1)).alias("n_bins"),
-                                                   F.sum("p_n").alias("n_current"))
-    u = with_totals(u.join(sizes, ["week_start", "feature"]), n_base)
-    p = (F.col("p_n") + 1) / (F.col("n_current") + F.col("n_bins"))
-    q = (F.col("q_n") + 1) / (F.col("n_base") + F.col("n_bins"))
-    kl = u.groupBy("week_start", "feature").agg(F.first("n_current").alias("n_current"),
-                                                F.sum(p * F.log(p / q)).alias("kl"))
-    return kl.withColumn("alert", F.col("kl") > threshold)
+    q = F.coalesce(F.col("q_n"), F.lit(0))
+    weekly = cur.join(base, ["feature", "bin"], "left").groupBy("week_start", "feature").agg(
+        F.sum("p_n").alias("n_current"),
+        F.count(F.lit(1)).alias("n_bins_week"),
+        F.count_if(F.col("q_n").isNull()).alias("n_new_bins"),
+        F.sum((F.col("p_n") + 1) * (F.log(F.col("p_n") + 1) - F.log(q + 1))).alias("a"),
+        F.sum(F.when(F.col("q_n").isNotNull(), F.log(F.col("q_n") + 1))).alias("c"),
+    )
+    t = with_totals(weekly.join(base_stats, "feature", "left"), n_base)
+    b = F.coalesce(F.col("n_bins_base"), F.lit(0))
+    u = b + F.col("n_new_bins")
+    n = F.col("n_current") + u
+    ln_ratio = F.log(F.col("n_base") + u) - F.log(n)
+    shared = F.col("n_bins_week") - F.col("n_new_bins")
+    kl = (F.col("a") + (F.col("n_current") + F.col("n_bins_week")) * ln_ratio
+          + (b - shared) * ln_ratio - F.coalesce(F.col("s_log_q"), F.lit(0.0)) + F.coalesce(F.col("c"), F.lit(0.0))) / n
+    return t.select("week_start", "feature", F.col("n_current").cast("long").alias("n_current"), kl.alias("kl"),
+                    (kl > threshold).alias("alert"))

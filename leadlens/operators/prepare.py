@@ -63,7 +63,7 @@ def split_row_counts(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_all"),
         F.count_if(F.col("split") != "unlabelled").alias("_labelled"),
     )
-    joined = counts.crossJoin(totals)  # totals is exactly one row
+    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
     share = F.when(F.col("split") == "unlabelled", F.col("n_rows") / F.col("_all")).otherwise(
         F.col("n_rows") / F.col("_labelled"))
     return joined.select("split", "n_rows", share.alias("share"))

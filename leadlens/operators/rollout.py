@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.columns import hash_unit, week_start
+from leadlens.functions.columns import week_start
 from leadlens.functions.stats import exact_auc
 from leadlens.operators.evaluation import champion_only
 from leadlens.operators.monitoring import feature_drift, unseen_values
+from leadlens.operators.profile import with_totals
 from leadlens.operators.served import first_copies, labelled_scores, status_models
 
 
@@ -58,7 +59,7 @@ def rollout_conversion_check(arrivals: DataFrame, registry: DataFrame, window_ho
     g = g.withColumn("conversion_rate", F.try_divide(F.col("n_contacted"), F.col("n_labelled")))
     rates = g.agg(F.max(F.when(F.col("arm") == "challenger", F.col("conversion_rate"))).alias("_ch"),
                   F.max(F.when(F.col("arm") == "champion", F.col("conversion_rate"))).alias("_cp"))
-    out = g.withColumn("_k", F.lit(1)).join(rates.withColumn("_k", F.lit(1)), "_k")
+    out = with_totals(g, rates)
     return out.select("arm", "n_leads", "n_labelled", "n_contacted", "conversion_rate",
                       F.coalesce(F.col("_ch") < F.col("_cp"), F.lit(False)).alias("rollback"))
 

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.columns import p_contact
 
-SCORE_COLUMNS = ("score_id", "ProspectID", "LeadNumber", "model_version", "scored_at", "arrival_file",
-                 "probability", "prediction")
-
-
 def distinct_scores(score_log: DataFrame) -> DataFrame:
     """One row per ``score_id`` (copies of a score are identical), with ``p_contact``."""
     return score_log.dropDuplicates(["score_id"]).withColumn("p_contact", p_contact("probability"))
@@ -87,13 +83,6 @@ def status_models(registry: DataFrame, status: str) -> DataFrame:
     return registry.where(F.col("status") == status)
 
 
-def scores_of_status(score_log: DataFrame, registry: DataFrame, status: str,
-                     extra: Sequence[str] = ()) -> DataFrame:
-    """Earliest scores of the model(s) holding ``status`` in the registry."""
-    chosen = status_models(registry, status).select("model_version")
-    return earliest_scores(score_log.join(chosen, "model_version", "left_semi"), extra)
-
-
 def labelled_scores(score_log: DataFrame, arrivals: DataFrame, lead_columns: Sequence[str] = ()) -> DataFrame:
     """Earliest score per model and lead, joined to the lead's label from its first
     copy; unlabelled leads are left out."""

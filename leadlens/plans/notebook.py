@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlens.operators.prepare import CLEANING_DROPS, clean_lead_table, labelled, valid_visits
-from leadlens.operators.profile import class_balance, null_counts
+from leadlens.operators.profile import class_balance, null_counts, with_totals
 from leadlens.plans.training import fit_model, with_p_contact
 from leadlens.session import scratch_path
 from leadlens.sources import tables
@@ -65,4 +65,4 @@ def notebook_prototype_run(spark: SparkSession, tables_dir: str, out_dir: str |
         "n_rows long, n_train long, n_test long, contact_share double, n_null_cells long, hand_accuracy double")
     train.unpersist()
     test.unpersist()
-    return info.withColumn("_k", F.lit(1)).join(summary.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    return with_totals(info, summary)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.stats import confusion_metrics, exact_auc
 from leadlens.operators.features import lead_pipeline
 from leadlens.operators.prepare import is_fit, is_training, labelled, valid_visits
+from leadlens.operators.profile import with_totals
 from leadlens.sources.files import save_metrics, save_model
 from leadlens.spec import LEAD_SPEC, MODEL_COLUMNS, FeatureSpec
 
@@ -60,7 +61,7 @@ def train(records: DataFrame, spec: FeatureSpec = LEAD_SPEC) -> tuple[PipelineMo
     model = fit_model(fit_rows, spec)
     counts = rows.agg(F.count_if("fit").alias("n_fit"), F.count_if(~F.col("fit")).alias("n_validation"))
     m = holdout_metrics(model, validation, spec)
-    metrics = m.withColumn("_one", F.lit(1)).join(counts.withColumn("_one", F.lit(1)), "_one").select(*METRIC_COLUMNS)
+    metrics = with_totals(m, counts).select(*METRIC_COLUMNS)
     metrics = metrics.cache()
     metrics.count()
     rows.unpersist()
