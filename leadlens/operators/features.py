@@ -13,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, Imputer, ImputerModel, OneHotEncoder, StringIndexer, StringIndexerModel, \
     VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.spec import LEAD_SPEC, FeatureSpec
@@ -62,7 +62,7 @@ def forest(spec: FeatureSpec = LEAD_SPEC) -> RandomForestClassifier:
     p = spec.forest
     return RandomForestClassifier(
         labelCol=spec.label, featuresCol="features", numTrees=p.num_trees, maxDepth=p.max_depth,
-        maxBins=p.max_bins, impurity=p.impurity, seed=p.seed, featureSubsetStrategy="auto",
+        maxBins=p.max_bins, impurity=p.impurity, seed=p.seed, featureSubsetStrategy=p.feature_subset,
     )
 
 
@@ -117,8 +117,6 @@ def visit_buckets(rows: DataFrame, model: ImputerModel, spec: FeatureSpec = LEAD
 def string_index_table(fit_rows: DataFrame, spec: FeatureSpec = LEAD_SPEC) -> DataFrame:
     """Vocabulary rows (column_name, value, n_fit, idx) computed with DataFrame
     aggregations: counts per value, ranked by falling count then value."""
-    from pyspark.sql import Window
-
     long = fit_rows.unpivot([], list(spec.categorical), "column_name", "value").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_fit"))
     # One row per distinct value: the ranking window is as small as the vocabularies.

@@ -246,3 +246,41 @@ def feature_drift(arrivals: DataFrame, records: DataFrame, threshold: float = 0.
           + (b - shared) * ln_ratio - F.coalesce(F.col("s_log_q"), F.lit(0.0)) + F.coalesce(F.col("c"), F.lit(0.0))) / n
     return t.select("week_start", "feature", F.col("n_current").cast("long").alias("n_current"), kl.alias("kl"),
                     (kl > threshold).alias("alert"))
+
+
+def lead_funnel_by_channel(arrivals: DataFrame, score_log: DataFrame, registry: DataFrame,
+                           threshold: float = PRIORITY_THRESHOLD) -> DataFrame:
+    """Per capture channel (as stored, null a group) and capture week: leads captured
+    (first copies), leads the champion scored, high-priority leads, leads with a known
+    outcome and leads that contacted an agent, to see where leads drop out."""
+    leads = first_copies(arrivals, ["LeadCaptureChannel", "EventTime", "ContactedAgent"])
+    scores = earliest_scores(champion_only(score_log, registry)).select("LeadNumber", "score")
+    joined = leads.join(scores, "LeadNumber", "left")
+    g = joined.groupBy(F.col("LeadCaptureChannel").alias("channel"), week_start("EventTime").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_leads"),
+        F.count("score").alias("n_scored"),
+        F.count_if(F.col("score") > threshold).alias("n_high"),
+        F.count("ContactedAgent").alias("n_labelled"),
+        F.count_if(F.col("ContactedAgent") == 1).alias("n_contacted"))
+    return g.withColumn("contact_rate", F.try_divide(F.col("n_contacted"), F.col("n_labelled")))
+
+
+def score_stability_weekly(score_log: DataFrame, registry: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Population stability index of the champion's weekly score distribution against
+    its first week: scores in ``n_bins`` equal-width bins of [0, 1], add-one smoothed,
+    PSI = sum over bins of (p - q) ln(p / q)."""
+    s = earliest_scores(champion_only(score_log, registry)).select(
+        week_start("scored_at").alias("week_start"),
+        F.least(F.floor(F.col("score") * n_bins), F.lit(n_bins - 1)).cast("int").alias("bin"))
+    counts = s.groupBy("week_start", "bin").agg(F.count(F.lit(1)).alias("c"))
+    weeks = counts.groupBy("week_start").agg(F.sum("c").alias("n"))
+    first = weeks.agg(F.min("week_start").alias("_ref_week"))
+    ref = counts.join(F.broadcast(first), counts["week_start"] == first["_ref_week"]) \
+        .select("bin", F.col("c").alias("c_ref"))
+    ref_n = ref.agg(F.sum("c_ref").alias("n_ref"))
+    # A fixed fan-out of n_bins rows per week, so empty bins take part in the sum.
+    frame = weeks.select("week_start", "n", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin"))
+    t = with_totals(frame.join(counts, ["week_start", "bin"], "left").join(F.broadcast(ref), "bin", "left"), ref_n)
+    p = (F.coalesce(F.col("c"), F.lit(0)) + 1) / (F.col("n") + n_bins)
+    q = (F.coalesce(F.col("c_ref"), F.lit(0)) + 1) / (F.col("n_ref") + n_bins)
+    return t.groupBy("week_start").agg(F.first("n").alias("n_scores"), F.sum((p - q) * F.log(p / q)).alias("psi"))

@@ -195,6 +195,15 @@ def feature_drift(spark: SparkSession, tables_dir: str, threshold: float = 0.1)
     return monitoring.feature_drift(t.lead_arrivals(spark, tables_dir), _records(spark, tables_dir), threshold)
 
 
+def lead_funnel_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.lead_funnel_by_channel(t.lead_arrivals(spark, tables_dir), t.score_log(spark, tables_dir),
+                                             t.model_registry(spark, tables_dir))
+
+
+def score_stability_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.score_stability_weekly(t.score_log(spark, tables_dir), t.model_registry(spark, tables_dir))
+
+
 def traffic_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollout.traffic_split(t.lead_arrivals(spark, tables_dir), t.model_registry(spark, tables_dir))
 

@@ -100,6 +100,7 @@ class ForestParams:
     max_bins: int = 32
     impurity: str = "gini"
     seed: int = 42
+    feature_subset: str = "auto"
 
 
 @dataclass(frozen=True)
