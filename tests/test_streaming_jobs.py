@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from leadlens.spec import ARRIVAL_SCHEMA
 from leadlens.streaming import jobs, keyed_table
 
@@ -57,7 +59,11 @@ def test_quarantine_never_stops_the_stream(spark, tmp_path):
 
 def test_keyed_table_replay_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "t")
-    merge = jobs._add_counts(["k"], ["n"])
+    def merge(previous, batch):
+        if previous is None:
+            return batch
+        return previous.unionByName(batch).groupBy("k").agg(F.sum("n").cast("long").alias("n"))
+
     b0 = spark.createDataFrame([("x", 1), ("y", 2)], "k string, n long")
     b1 = spark.createDataFrame([("x", 5)], "k string, n long")
     keyed_table.upsert_batch(b0, 0, path, merge)
