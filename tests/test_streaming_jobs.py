@@ -108,3 +108,16 @@ def test_routed_and_hot_tables_repeat_nothing(spark, tmp_path):
     hourly = jobs.scores_per_hour_stream(spark, landing, out + "/hourly")
     got = {(r["model_version"]): (r["n_scores"], r["n_high"], r["n_failed"]) for r in hourly.collect()}
     assert got == {"m1": (4, 2, 1), "m2": (1, 1, 0)}
+
+
+def test_quality_per_micro_batch_equals_batch_report(spark, tmp_path):
+    from leadlens.operators.monitoring import data_quality
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    a = [_lead(1, "p", 1, "a", 10, visits=-1), _lead(2, "q", 1, "a", 10, status=None)]
+    b = [_lead(3, "r", 1, "b", 20, city=None), _lead(1, "p", 1, "b", 20, label=None)]
+    _land(spark, landing, "a", a, 0)
+    _land(spark, landing, "b", b, 1)
+    streamed = jobs.stream_data_quality(spark, landing, out)
+    batch = data_quality(spark.createDataFrame(a + b, ARRIVAL_SCHEMA))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
