@@ -37,14 +37,21 @@ def top_leads(score_log: DataFrame, registry: DataFrame, k: int = 20) -> DataFra
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "LeadNumber", "ProspectID", "score")
 
 
-def top_leads_per_city(score_log: DataFrame, arrivals: DataFrame, registry: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` best champion-scored leads of every city (city of the first copy, as stored).
+def top_leads_per_segment(score_log: DataFrame, arrivals: DataFrame, registry: DataFrame, segment: str,
+                          k: int = 5) -> DataFrame:
+    """The ``k`` best champion-scored leads of every value of a lead column (taken from
+    the lead's first copy, as stored, null a group of its own).
 
     The rank filter becomes a per-partition group limit before the shuffle, so a
-    city holding a third of all leads still sends only k rows per partition."""
+    segment holding a third of all leads still sends only k rows per partition."""
     s = earliest_scores(champion_only(score_log, registry))
-    cities = first_copies(arrivals, ["City"]).select("LeadNumber", "City")
-    s = s.join(cities, "LeadNumber", "left")
-    w = Window.partitionBy("City").orderBy(F.col("score").desc(), F.col("LeadNumber").asc())
+    segments = first_copies(arrivals, [segment]).select("LeadNumber", segment)
+    s = s.join(segments, "LeadNumber", "left")
+    w = Window.partitionBy(segment).orderBy(F.col("score").desc(), F.col("LeadNumber").asc())
     ranked = s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("City", F.col("rank").cast("int").alias("rank"), "LeadNumber", "score")
+    return ranked.select(segment, F.col("rank").cast("int").alias("rank"), "LeadNumber", "score")
+
+
+def top_leads_per_city(score_log: DataFrame, arrivals: DataFrame, registry: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` best champion-scored leads of every city."""
+    return top_leads_per_segment(score_log, arrivals, registry, "City", k)

@@ -121,3 +121,14 @@ def test_quality_per_micro_batch_equals_batch_report(spark, tmp_path):
     streamed = jobs.stream_data_quality(spark, landing, out)
     batch = data_quality(spark.createDataFrame(a + b, ARRIVAL_SCHEMA))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_running_query_stops_by_name(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark, landing, "a", [_lead(1, "p", 1, "a", 10, visits=-1), _lead(2, "q", 1, "a", 10)], 0)
+    bad = jobs.stream_quarantine_bad_rows(spark, landing, out, trigger="1 second")
+    assert bad.count() == 1
+    names = jobs.running(spark)
+    assert len(names) == 2
+    assert all(jobs.stop(spark, n) for n in names)
+    assert jobs.running(spark) == []
