@@ -33,8 +33,6 @@ def running_totals(
     Rows with a null ``order`` value are ignored.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = list(sums)
     distinct = (
         df.where(F.col(order).isNotNull())
@@ -42,11 +40,12 @@ def running_totals(
         .agg(*[F.sum(expr).alias(name) for name, expr in sums.items()])
     )
     # Range partitions are fixed once materialised, so the partition totals and
-    # the rows they are added to always agree.
-    ranged = cut_lineage(
-        distinct.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], F.col(order).asc())
-        .withColumn(_PID, F.spark_partition_id())
-    )
+    # the rows they are added to always agree.  Without an explicit count, adaptive
+    # execution merges small neighbouring ranges; merged ranges stay in order.
+    sort_keys = [*[F.col(k).asc_nulls_first() for k in keys], F.col(order).asc()]
+    spread = distinct.repartitionByRange(partitions, *sort_keys) if partitions else \
+        distinct.repartitionByRange(*sort_keys)
+    ranged = cut_lineage(spread.withColumn(_PID, F.spark_partition_id()))
     per_part = ranged.groupBy(_PID, *keys).agg(*[F.sum(c).alias(c) for c in names])
     earlier = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     # Keys of the small side are renamed so the join never refers to one column twice.

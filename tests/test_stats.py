@@ -96,3 +96,23 @@ def test_confusion_metrics_small_case(spark):
     assert r["accuracy"] == pytest.approx(0.571429, abs=1e-6)
     assert r["weighted_recall"] == pytest.approx(r["accuracy"])
     assert r["weighted_precision"] == pytest.approx(0.630952, abs=1e-6)
+
+
+def test_adaptive_range_partitions_keep_order(spark):
+    rng = np.random.default_rng(11)
+    vals = [(int(g), float(x)) for g, x in zip(rng.integers(0, 3, 20000), rng.integers(0, 5000, 20000))]
+    df = spark.createDataFrame(vals, "g int, x double")
+    # Many small range partitions that adaptive execution merges into fewer.
+    settings_ = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    old = {k: spark.conf.get(k) for k in settings_}
+    for k, v in settings_.items():
+        spark.conf.set(k, v)
+    try:
+        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", {"p10": 0.1, "p50": 0.5, "p90": 0.9}).collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    for g in {g for g, _ in vals}:
+        xs = [x for gg, x in vals if gg == g]
+        for name, p in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):
+            assert got[g][name] == pytest.approx(brute_quantile(xs, p))
