@@ -132,3 +132,26 @@ def test_running_query_stops_by_name(spark, tmp_path):
     assert len(names) == 2
     assert all(jobs.stop(spark, n) for n in names)
     assert jobs.running(spark) == []
+
+
+def test_empty_landing_gives_empty_tables(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out = str(tmp_path / "out")
+    registry = spark.createDataFrame([("m1", "champion")], "model_version string, status string")
+    records = spark.createDataFrame([], ARRIVAL_SCHEMA)
+    assert jobs.prospect_latest_lead(spark, str(landing), out + "/a").count() == 0
+    assert jobs.arrivals_per_hour(spark, str(landing), out + "/b").count() == 0
+    assert jobs.stream_unseen_category_alerts(spark, records, str(landing), out + "/c").count() == 0
+    assert jobs.hot_leads_upsert(spark, registry, str(landing), out + "/d").count() == 0
+    assert jobs.scores_per_hour_stream(spark, str(landing), out + "/e").count() == 0
+
+
+def test_empty_landing_gives_empty_sinks(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out = str(tmp_path / "out")
+    assert jobs.stream_dedup_arrivals(spark, str(landing), out + "/a").count() == 0
+    assert jobs.stream_quarantine_bad_rows(spark, str(landing), out + "/b").count() == 0
+    assert jobs.route_scored_leads(spark, str(landing), out + "/c").count() == 0
+    assert jobs.stream_data_quality(spark, str(landing), out + "/d").count() == 0
