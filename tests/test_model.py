@@ -178,3 +178,15 @@ def test_tune_model_chooses_one(spark, sf0001, tmp_path):
     best = max(rows, key=lambda r: (r["mean_auc"], -r["num_trees"], -r["max_depth"]))
     assert (chosen[0]["num_trees"], chosen[0]["max_depth"]) == (best["num_trees"], best["max_depth"])
     assert PipelineModel.load(str(tmp_path / "model")) is not None
+
+
+def test_scoring_stream_command_line(spark, sf0001, trained, tmp_path, capsys):
+    from leadlens.streaming.__main__ import main
+
+    _, model_path, _ = trained
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _stage(spark, tables.lead_arrivals(spark, sf0001), landing)
+    main(["--model", model_path, "--landing", landing, "--out", out])
+    ok, _ = split_negative_visits(tables.lead_arrivals(spark, sf0001))
+    assert spark.read.parquet(f"{out}/scores").count() == ok.count()
+    assert "scores in" in capsys.readouterr().out
