@@ -274,9 +274,8 @@ def score_stability_weekly(score_log: DataFrame, registry: DataFrame, n_bins: in
         F.least(F.floor(F.col("score") * n_bins), F.lit(n_bins - 1)).cast("int").alias("bin"))
     counts = s.groupBy("week_start", "bin").agg(F.count(F.lit(1)).alias("c"))
     weeks = counts.groupBy("week_start").agg(F.sum("c").alias("n"))
-    first = weeks.agg(F.min("week_start").alias("_ref_week"))
-    ref = counts.join(F.broadcast(first), counts["week_start"] == first["_ref_week"]) \
-        .select("bin", F.col("c").alias("c_ref"))
+    first_week = weeks.agg(F.min("week_start")).scalar()
+    ref = counts.where(F.col("week_start") == first_week).select("bin", F.col("c").alias("c_ref"))
     ref_n = ref.agg(F.sum("c_ref").alias("n_ref"))
     # A fixed fan-out of n_bins rows per week, so empty bins take part in the sum.
     frame = weeks.select("week_start", "n", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin"))

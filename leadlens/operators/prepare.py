@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.columns import hash_prefix
+from leadlens.operators.profile import with_totals
 from leadlens.spec import FIT_CUT, FIT_SALT, LABEL, MODEL_COLUMNS, STREAM_CUT, STREAM_SALT
 
 # Exploration cleaning: fill values for nulls, and columns dropped afterwards.
@@ -63,7 +64,7 @@ def split_row_counts(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_all"),
         F.count_if(F.col("split") != "unlabelled").alias("_labelled"),
     )
-    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
+    joined = with_totals(counts, totals)
     share = F.when(F.col("split") == "unlabelled", F.col("n_rows") / F.col("_all")).otherwise(
         F.col("n_rows") / F.col("_labelled"))
     return joined.select("split", "n_rows", share.alias("share"))

@@ -20,12 +20,12 @@ ACTION_COLUMNS = ("LastAction", "FinalEngagementAction")
 
 
 def with_totals(groups: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate (a global ``agg``) to every row of a table.
+    """Attach the columns of a one-row aggregate (a global ``agg``) to every row.
 
-    The one-row side is broadcast explicitly: joined on a constant key any other
-    way, every row of the other side would hash to the same partition."""
-    one = F.broadcast(totals.withColumn("_one", F.lit(1)))
-    return groups.withColumn("_one", F.lit(1)).join(one, "_one").drop("_one")
+    The aggregate becomes one scalar subquery, computed once and read as a
+    constant, so no join (and no shuffle of ``groups``) is needed."""
+    packed = totals.select(F.struct(*totals.columns).alias("_t")).scalar()
+    return groups.select("*", *[packed.getField(c).alias(c) for c in totals.columns])
 
 
 def long_format(df: DataFrame, columns: Sequence[str], value_name: str = "value") -> DataFrame:

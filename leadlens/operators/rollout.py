@@ -37,9 +37,7 @@ def traffic_split(arrivals: DataFrame, registry: DataFrame, salt: str | None = N
                   share: float | None = None) -> DataFrame:
     """Arm of each arrived lead (its first copy); leads of one prospect share an arm."""
     leads = first_copies(arrivals, ["ProspectID"]).select("LeadNumber", "ProspectID")
-    params = _challenger_params(registry, salt, share)
-    # params is exactly one row.
-    joined = leads.withColumn("_k", F.lit(1)).join(F.broadcast(params.withColumn("_k", F.lit(1))), "_k")
+    joined = with_totals(leads, _challenger_params(registry, salt, share))
     return joined.select("LeadNumber", "ProspectID", arm("ProspectID", F.col("_salt"), F.col("_share")).alias("arm"))
 
 
@@ -48,8 +46,7 @@ def rollout_conversion_check(arrivals: DataFrame, registry: DataFrame, window_ho
     """Contact rates per arm for leads captured in the first ``window_hours`` after the
     challenger deployed; ``rollback`` when the challenger's arm converts less."""
     leads = first_copies(arrivals, ["ProspectID", "EventTime", "ContactedAgent"])
-    params = _challenger_params(registry, salt, share)
-    joined = leads.withColumn("_k", F.lit(1)).join(F.broadcast(params.withColumn("_k", F.lit(1))), "_k")
+    joined = with_totals(leads, _challenger_params(registry, salt, share))
     end = F.col("_deployed_at") + F.make_dt_interval(secs=F.lit(float(window_hours) * 3600.0))
     in_window = (F.col("EventTime") >= F.col("_deployed_at")) & (F.col("EventTime") < end)
     g = joined.where(in_window).groupBy(arm("ProspectID", F.col("_salt"), F.col("_share")).alias("arm")).agg(
