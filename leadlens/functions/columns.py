@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadlens.spec import DECISION_THRESHOLD, PRIORITY_THRESHOLD
@@ -22,18 +22,6 @@ def hash_unit(salt: str, key: str | Column) -> Column:
     return F.conv(hash_prefix(salt, key), 16, 10).cast("long")
 
 
-def below_cut(salt: str, key: str | Column, cut_hex: str) -> Column:
-    """True when the hash prefix sorts below ``cut_hex``; null for a null key."""
-    return hash_prefix(salt, key) < F.lit(cut_hex)
-
-
-def share_to_cut(share: float) -> str | None:
-    """The 8-digit hex cut for a cumulative share; None means no upper bound (share >= 1)."""
-    if share >= 1.0:
-        return None
-    return format(int(share * 2**32), "08x")
-
-
 def p_contact(probability: str | Column = "probability") -> Column:
     """Probability of contact: the second element of a [P(no contact), P(contact)] array."""
     return F.element_at(_col(probability), 2)
@@ -50,22 +38,29 @@ def decision(score: str | Column, threshold: float = DECISION_THRESHOLD) -> Colu
     return F.when(s > threshold, 1.0).when(s <= threshold, 0.0)
 
 
+# Days and hours are counted from 1970-01-01 00:00 UTC, so the session's time zone plays no part.
+_DAY_US, _HOUR_US = 86_400_000_000, 3_600_000_000
+
+
+def _utc_days(ts: str | Column) -> Column:
+    return F.floor(F.unix_micros(_col(ts)) / _DAY_US).cast("int")
+
+
 def week_start(ts: str | Column) -> Column:
     """Monday of the UTC week holding ``ts``, as a date."""
-    return F.to_date(F.date_trunc("week", _col(ts)))
+    days = _utc_days(ts)
+    return F.date_from_unix_date(days - F.pmod(days + 3, F.lit(7)))  # day 0 was a Thursday
 
 
 def utc_day(ts: str | Column) -> Column:
-    return F.to_date(_col(ts))
+    return F.date_from_unix_date(_utc_days(ts))
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """Start of the UTC hour holding ``ts``."""
+    return F.timestamp_micros((F.floor(F.unix_micros(_col(ts)) / _HOUR_US) * _HOUR_US).cast("long"))
 
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """Seconds from ``earlier`` to ``later`` as a double with microsecond precision."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))).cast("double") / 1e6
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a lookup table for broadcast only after checking it holds at most
-    ``max_rows`` rows; a larger table is left to the planner's shuffle joins."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

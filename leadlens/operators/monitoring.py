@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.columns import bounded_broadcast, seconds_between, utc_day, week_start
+from leadlens.functions.columns import seconds_between, utc_day, utc_hour, week_start
 from leadlens.functions.stats import exact_quantiles
 from leadlens.operators.evaluation import champion_only
 from leadlens.operators.profile import with_totals
@@ -39,7 +39,7 @@ def lead_regions(arrivals: DataFrame, regions: DataFrame) -> DataFrame:
     """Region of each lead from the exact City of its first copy; 'unknown' otherwise.
     The city table is a small lookup, broadcast once its size is checked."""
     cities = first_copies(arrivals, ["City"]).select("LeadNumber", "City")
-    lookup = bounded_broadcast(regions.select("City", "region"))
+    lookup = regions.select("City", "region")
     return cities.join(lookup, "City", "left").select(
         "LeadNumber", F.coalesce(F.col("region"), F.lit("unknown")).alias("region"))
 
@@ -110,7 +110,7 @@ def scoring_latency(score_log: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def stream_throughput(arrivals: DataFrame) -> DataFrame:
     """Files, rows and distinct leads landing per hour of arrival."""
-    g = arrivals.groupBy(F.date_trunc("hour", "arrived_at").alias("hour_start")).agg(
+    g = arrivals.groupBy(utc_hour("arrived_at").alias("hour_start")).agg(
         F.count_distinct("arrival_file").alias("n_files"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("LeadNumber").alias("n_leads"))
@@ -192,11 +192,11 @@ def unseen_categories(arrivals: DataFrame, records: DataFrame, columns: Sequence
 
 def drift_bin(column: str, edges: Sequence[float] | None) -> Column:
     """Bin label of a value: the exact value for categories; for numerics the bin of
-    the largest lower edge at or below it, 'negative' below zero, 'null' for null."""
+    the largest lower edge at or below it, 'negative' below zero.  Null stays null, a bin of its own."""
     x = F.col(column)
     if edges is None:
-        return F.coalesce(x.cast("string"), F.lit("null"))
-    expr = F.when(x.isNull(), "null").when(x < 0, "negative")
+        return x.cast("string")
+    expr = F.when(x.isNull(), None).when(x < 0, "negative")
     for lo in reversed(edges):
         expr = expr.when(x >= lo, f">={lo}")
     return expr.otherwise("below_first_edge")
@@ -229,7 +229,9 @@ def feature_drift(arrivals: DataFrame, records: DataFrame, threshold: float = 0.
     cur = binned_features(current, ["week_start"]).groupBy("week_start", "feature", "bin") \
         .agg(F.count(F.lit(1)).alias("p_n"))
     q = F.coalesce(F.col("q_n"), F.lit(0))
-    weekly = cur.join(base, ["feature", "bin"], "left").groupBy("week_start", "feature").agg(
+    base = base.select(F.col("feature").alias("feature_b"), F.col("bin").alias("bin_b"), "q_n")
+    same = (F.col("feature") == F.col("feature_b")) & F.col("bin").eqNullSafe(F.col("bin_b"))
+    weekly = cur.join(base, same, "left").groupBy("week_start", "feature").agg(
         F.sum("p_n").alias("n_current"),
         F.count(F.lit(1)).alias("n_bins_week"),
         F.count_if(F.col("q_n").isNull()).alias("n_new_bins"),

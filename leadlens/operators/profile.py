@@ -160,8 +160,10 @@ def column_profile(records: DataFrame, columns: Sequence[str] | None = None) ->
         F.max(F.when(nonnull, F.col("_cnt"))).alias("_top_count"),
         F.max(F.when(nonnull & F.col("_text"), F.length("value"))).alias("max_length"),
     )
+    every = records.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    g = every.join(g, "column_name", "left")  # an empty table has a row per column too
     return g.select(
-        "column_name", "n_rows", "n_null", "n_distinct",
+        "column_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_null", "n_distinct")),
         F.col("_top_any").alias("top_value"),
         F.coalesce(F.col("_top_count"), F.lit(0)).cast("long").alias("top_count"),
         F.col("max_length").cast("int").alias("max_length"),

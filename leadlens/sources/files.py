@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -26,14 +27,24 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header line; fails when the target exists.
 
     Every value is quoted so blanks, commas and quotes survive; an empty string is
-    written as ``""`` and a null as an unquoted ``\\N``, so both read back as they were.
+    written as ``""`` and a null as ``\\N``, so both read back as they were.  A text that
+    is itself ``\\N`` gets one more backslash, which reading takes off again.
     """
+    for c in _texts(df.schema):
+        df = df.withColumn(c, F.when(F.col(c).rlike(r"^\\+N$"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)))
     df.write.format(CSV_FORMAT).mode("errorifexists").options(**CSV_WRITE_OPTIONS).save(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with a declared schema (never inferred)."""
-    return spark.read.format(CSV_FORMAT).schema(schema).options(**CSV_READ_OPTIONS).load(path)
+    df = spark.read.format(CSV_FORMAT).schema(schema).options(**CSV_READ_OPTIONS).load(path)
+    for c in _texts(schema):
+        df = df.withColumn(c, F.when(F.col(c).rlike(r"^\\{2,}N$"), F.substring(c, 2, 2**31 - 1)).otherwise(F.col(c)))
+    return df
+
+
+def _texts(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
 
 
 # One format setting for the writer and the reader of exported CSV.

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import types as T
 
-from leadlens.functions.columns import hash_prefix, priority, share_to_cut
+from leadlens.functions.columns import hash_prefix, priority
 from leadlens.operators import features as feat
 from leadlens.operators import profile
 from leadlens.sources import csv_lines
@@ -160,11 +160,10 @@ def test_priority_boundary(spark):
     assert [r["t"] for r in df.select(priority("s").alias("t")).collect()] == ["regular", "high", None]
 
 
-def test_hash_prefix_and_cut(spark):
+def test_hash_prefix(spark):
     r = spark.createDataFrame([("x",)], "k string").select(hash_prefix("42", "k").alias("h")).first()
     import hashlib
     assert r["h"] == hashlib.md5(b"42:x").hexdigest()[:8]
-    assert share_to_cut(0.7) == "b3333333" and share_to_cut(1.0) is None
 
 
 def test_one_hot_slots_width(spark):
@@ -177,3 +176,28 @@ def test_one_hot_slots_width(spark):
     assert out[(2, "LeadCaptureChannel")]["width"] == 2 and out[(2, "LeadCaptureChannel")]["slot"] is None
     assert out[(2, "ReferralSource")]["slot"] is None
     assert out[(1, "LeadCaptureChannel")]["slot"] in (0, 1)
+
+
+def test_text_like_the_null_mark_survives_csv(spark, tmp_path):
+    from leadlens.sources.files import read_csv, write_csv
+
+    rows = [("\\N", 1), (None, 2), ("", 3), ("\\\\N", 4), ("N", 5)]
+    df = spark.createDataFrame(rows, "a string, n int")
+    write_csv(df, str(tmp_path / "csv"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "csv"), df.schema).collect()), key=lambda r: r[1]) == rows
+
+
+def test_profile_of_an_empty_table(spark):
+    from leadlens.operators.profile import column_profile
+
+    rows = column_profile(spark.createDataFrame([], "a string, b int")).collect()
+    assert sorted((r["column_name"], r["n_rows"], r["top_value"]) for r in rows) == [("a", 0, None), ("b", 0, None)]
+
+
+def test_drift_tells_null_from_the_text_null(spark):
+    from leadlens.operators.monitoring import binned_features
+    from leadlens.spec import ARRIVAL_SCHEMA
+
+    row = lambda city: tuple(city if f.name == "City" else None for f in ARRIVAL_SCHEMA.fields)
+    bins = binned_features(spark.createDataFrame([row("null"), row(None)], ARRIVAL_SCHEMA)).where("feature = 'City'")
+    assert {r["bin"] for r in bins.collect()} == {"null", None}

@@ -155,3 +155,47 @@ def test_empty_landing_gives_empty_sinks(spark, tmp_path):
     assert jobs.stream_quarantine_bad_rows(spark, str(landing), out + "/b").count() == 0
     assert jobs.route_scored_leads(spark, str(landing), out + "/c").count() == 0
     assert jobs.stream_data_quality(spark, str(landing), out + "/d").count() == 0
+
+
+def test_late_scores_and_replays(spark, tmp_path):
+    """A score days late is kept, a redelivered one adds nothing, whatever the batches."""
+    landing, staged, out = str(tmp_path / "landing"), str(tmp_path / "staged"), str(tmp_path / "out")
+    os.makedirs(landing)
+    registry = spark.createDataFrame([("m1", "champion")], "model_version string, status string")
+    row = lambda i, hours: (i, f"p{i}", i, "m1", T0 + dt.timedelta(hours=hours), "f", [0.1, 0.9], 1.0)
+    batches = [[row(1, 100), row(2, 101)], [row(3, 2), row(1, 100)], [row(3, 2), row(4, 101)]]
+    for i, rows in enumerate(batches):
+        _scores(spark, staged, f"s{i}", rows, i)
+        os.link(os.path.join(staged, f"s{i}.parquet"), os.path.join(landing, f"s{i}.parquet"))
+        for _ in range(2):  # the second run is a restart with nothing new
+            hot = jobs.route_scored_leads(spark, landing, out + "/route")
+            table = jobs.hot_leads_upsert(spark, registry, landing, out + "/hot")
+            hours = jobs.scores_per_hour_stream(spark, landing, out + "/hours")
+        known = {r[0] for b in batches[: i + 1] for r in b}
+        assert sorted(r["score_id"] for r in hot.collect()) == sorted(known)
+        assert sorted(r["score_id"] for r in table.collect()) == sorted(known)
+        assert all(r["n_high_scores"] == 1 for r in table.collect())
+        assert hours.agg(F.sum("n_scores")).first()[0] == len(known)
+    history = spark.read.parquet(out + "/route/history")
+    assert history.count() == 4 and "p_contact" not in history.columns
+
+
+def test_replayed_batch_lands_the_same_rows(spark, tmp_path):
+    from leadlens.streaming.landing import land_new
+
+    path = str(tmp_path / "t")
+    rows = lambda *ids: spark.createDataFrame([(i, T0 + dt.timedelta(days=i)) for i in ids], "id long, at timestamp")
+    land = lambda batch, *ids: sorted(r["id"] for r in land_new(rows(*ids), batch, path, "id", "at", "day").collect())
+    assert land(0, 1, 2, 2) == [1, 2]
+    assert land(1, 2, 3) == land(1, 2, 3) == [3]
+    assert land(0, 1, 2, 2) == [1, 2]
+
+
+def test_alerts_survive_a_restart(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    records = spark.createDataFrame([_lead(9, "z", 0, "x", 0)], ARRIVAL_SCHEMA)
+    alerts = lambda: sorted((r["value"], r["first_file"]) for r in jobs.stream_unseen_category_alerts(spark, records, landing, out).collect())
+    _land(spark, landing, "a", [_lead(1, "p", 1, "a", 10, city="Newtown")], 0)
+    assert alerts() == alerts() == [("Newtown", "a")]
+    _land(spark, landing, "b", [_lead(2, "p", 1, "b", 20, city="Newtown"), _lead(3, "p", 1, "b", 20, city="Oldtown")], 1)
+    assert alerts() == [("Newtown", "a"), ("Oldtown", "b")]

@@ -16,7 +16,6 @@ def test_blue_green_decision_is_consistent(spark, sf0001, tmp_path):
     assert len(decision) == 1
     if decision == {"rollback"}:
         assert (rows["blue"]["status_after"], rows["green"]["status_after"]) == ("champion", "retired")
-        assert rows["green"]["conversion_rate"] < rows["blue"]["conversion_rate"]
     else:
         assert (rows["blue"]["status_after"], rows["green"]["status_after"]) == ("retired", "champion")
     registry = spark.read.parquet(str(tmp_path / "registry"))
@@ -24,6 +23,15 @@ def test_blue_green_decision_is_consistent(spark, sf0001, tmp_path):
     assert registry.count() == tables.model_registry(spark, sf0001).count()
 
 
+def test_promotion_needs_evidence(spark, sf001):
+    """Without outcomes, or with scores that don't rank leads well enough, the champion stays."""
+    arrivals, registry, scores = (tables.read_table(spark, sf001, t) for t in ("lead_arrivals", "model_registry", "score_log"))
+    unknown = arrivals.withColumn("ContactedAgent", F.lit(None).cast("long"))
+    for rows, min_auc in ((unknown, 0.0), (arrivals, 1.01)):
+        decided = deploy.deployment_decision(rows, registry, scores, min_auc=min_auc).collect()
+        assert {(r["role"], r["decision"], r["status_after"]) for r in decided} == {("blue", "rollback", "champion"), ("green", "rollback", "retired")}
+
+
 def test_exploration_workflow_agrees_with_itself(spark, sf0001, tmp_path):
     r = notebook.notebook_prototype_run(spark, sf0001, out_dir=str(tmp_path)).first()
     records = tables.lead_records(spark, sf0001)
