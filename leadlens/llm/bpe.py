@@ -18,7 +18,12 @@ import regex
 from tokenizers import Tokenizer
 
 _NONE = np.int64(2**62)
-KNOWN_WORDS = 1_000_000  # words whose result a worker keeps; the rest is worked out again
+KNOWN_WORDS = 1_500_000  # words whose result a worker keeps; the rest is worked out again
+_SLOT_BITS = 18
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
 
 class ArrayBpe:
@@ -30,6 +35,8 @@ class ArrayBpe:
             raise ValueError("only byte-pair tokenizers that cut words by a pattern are supported")
         if any(t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
             raise ValueError("added tokens must match literally")
+        steps = (spec["normalizer"] or {}).get("normalizers", [])
+        self.lowers = [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and steps[1]["pattern"] == {"Regex": r"\s+"}
         self.normalizer = Tokenizer.from_str(definition).normalizer
         self.pattern = regex.compile(split["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -40,8 +47,12 @@ class ArrayBpe:
         self.last = np.array([vocab[c + mark] for c in signs], np.int64)
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], np.int64)
-        self.order = np.argsort(keys, kind="stable")
-        self.keys = keys[self.order]
+        self.slots = np.full(1 << _SLOT_BITS, -1, np.int64)  # pairs by hash, each in the first free slot
+        self.ranks = np.full(1 << _SLOT_BITS, _NONE)
+        for rank, (slot, key) in enumerate(zip(_slot(keys).tolist(), keys.tolist(), strict=True)):
+            while self.slots[slot] not in (-1, key):
+                slot = (slot + 1) % len(self.slots)
+            self.slots[slot], self.ranks[slot] = key, min(rank, self.ranks[slot])
         tail = len(mark)
         self.merged = np.array([vocab[(a[:-tail] if tail and a.endswith(mark) else a) + b] for a, b in pairs], np.int64)
 
@@ -58,10 +69,14 @@ class ArrayBpe:
         A chunk is any text; the pieces between blanks and line feeds of a longer text
         give the same ids as the whole.
         """
-        plain = " ".join(chunks)
-        whole = self.normalizer.normalize_str(plain).split(" ")
-        if len(whole) == len(chunks) and not (self.special_pattern and self.special_pattern.search(plain)):
-            words = [self.pattern.findall(w) for w in whole]
+        # most words are plain ASCII, for which the normalizer only lowers capitals
+        simple = [self.lowers and c.isascii() and c.isprintable() for c in chunks]
+        others = " ".join(c for c, s in zip(chunks, simple, strict=True) if not s)
+        normal = self.normalizer.normalize_str(others).split(" ") if others else [""] * simple.count(False)
+        if len(normal) == simple.count(False) and not (self.special_pattern and self.special_pattern.search(" ".join(chunks))):
+            rest = iter(normal)
+            whole = [c.lower() if s else next(rest) for c, s in zip(chunks, simple, strict=True)]
+            words = [[w] if w.isascii() and w.isalpha() else self.pattern.findall(w) for w in whole]
             flat, special = [w for ws in words for w in ws], []
         else:  # white space or special tokens inside some chunk
             words = [self.words(c) for c in chunks]
@@ -79,15 +94,27 @@ class ArrayBpe:
         first_word = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))))
         return ids, np.searchsorted(owner, first_word)
 
+    def rank(self, keys: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, _NONE for pairs that don't merge."""
+        slot = _slot(keys)
+        found = self.slots[slot]
+        rank = np.where(found == keys, self.ranks[slot], _NONE)
+        left = np.flatnonzero((found != keys) & (found != -1))
+        while len(left):
+            slot[left] = (slot[left] + 1) % len(self.slots)
+            found = self.slots[slot[left]]
+            same = found == keys[left]
+            rank[left[same]] = self.ranks[slot[left[same]]]
+            left = left[~same & (found != -1)]
+        return rank
+
     def merge(self, ids: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Apply all merges; ``owner`` is the rising number of the word that each symbol belongs to."""
         done_ids, done_owner = [], []
         while len(ids):
             rank = np.full(len(ids), _NONE)
-            key = ids[:-1] << 32 | ids[1:]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            known = (self.keys[at] == key) & (owner[:-1] == owner[1:])
-            rank[:-1][known] = self.order[at[known]]
+            inside = np.flatnonzero(owner[:-1] == owner[1:])
+            rank[inside] = self.rank(ids[inside] << 32 | ids[inside + 1])
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(ids))))
             over = lowest == _NONE
@@ -124,15 +151,21 @@ def encoder(definition: str) -> ArrayBpe:
     return ArrayBpe(definition)
 
 
-def pieces(text: str) -> list[str]:
-    """The parts of a text between blanks and line feeds, which no token crosses."""
+def pieces(text: str, bpe: ArrayBpe) -> list[str]:
+    """The parts of a text between blanks and line feeds, which no token crosses.
+
+    Where capitals don't matter they are lowered at once, so fewer words are new.
+    """
+    if bpe.lowers and text.isascii():
+        small = text.lower()
+        text = text if any(s in small for s in bpe.special) else small
     return text.replace("\n", " ").split(" ")
 
 
 GROUP_CHARS = 2_000_000  # text taken apart at once
 
 
-def by_piece(texts: Iterable[str | None], known: dict, encode: Callable[[list[str]], Iterable]) -> Iterator[list]:
+def by_piece(texts: Iterable[str | None], bpe: ArrayBpe, known: dict, encode: Callable[[list[str]], Iterable]) -> Iterator[list]:
     """For each text, what ``encode`` gives for its pieces in order; null counts as empty.
 
     Repeated pieces are looked up in ``known``, which holds at most KNOWN_WORDS and
@@ -152,7 +185,7 @@ def by_piece(texts: Iterable[str | None], known: dict, encode: Callable[[list[st
             yield [known[p] for p in split]
 
     for text in texts:
-        group.append(pieces(text or ""))
+        group.append(pieces(text or "", bpe))
         chars += len(text or "")
         if chars > GROUP_CHARS:
             yield from flush()

@@ -40,7 +40,7 @@ def token_pieces(text: Column | str, definition: str, capacity: int, end_id: int
             return [data[a:b] for a, b in zip(at, at[1:])]
 
         starts, lengths, sums, ends = [], [], [], [0]
-        for found in by_piece((t.as_py() for t in texts), known, encode):
+        for found in by_piece((t.as_py() for t in texts), bpe, known, encode):
             ids = b"".join(found) + end
             for start in range(0, len(ids), 4 * capacity):
                 part = ids[start : start + 4 * capacity]

@@ -34,6 +34,6 @@ def token_count(text: Column | str, definition: str) -> Column:
         bpe = encoder(definition)
         known = _counts.setdefault(hash(definition), {})
         sizes = lambda words: np.diff(bpe.encode(words)[1]).tolist()
-        return pa.array([sum(found) for found in by_piece((t.as_py() for t in texts), known, sizes)], pa.int64())
+        return pa.array([sum(found) for found in by_piece((t.as_py() for t in texts), bpe, known, sizes)], pa.int64())
 
     return count(text)
