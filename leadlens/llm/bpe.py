@@ -18,7 +18,7 @@ import regex
 from tokenizers import Tokenizer
 
 _NONE = np.int64(2**62)
-KNOWN_WORDS = 1_500_000  # words whose result a worker keeps; the rest is worked out again
+KNOWN_WORDS = 1_000_000  # words whose result a task keeps; the rest is worked out again
 _SLOT_BITS = 18
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from leadlens.llm.bpe import by_piece, encoder
 from leadlens.session import cut_lineage
 
-_ids: dict[int, dict[str, bytes]] = {}  # by tokenizer, words this Python worker has encoded
+_ids: dict[int, dict[str, bytes]] = {}  # by tokenizer, words this task has encoded
 
 
 def token_pieces(text: Column | str, definition: str, capacity: int, end_id: int = 0) -> Column:

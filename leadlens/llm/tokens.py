@@ -20,7 +20,7 @@ def tokenizer_definition(path: str | None = None) -> str:
         return f.read()
 
 
-_counts: dict[int, dict[str, int]] = {}  # by tokenizer, what this Python worker has counted
+_counts: dict[int, dict[str, int]] = {}  # by tokenizer, what this task has counted
 
 
 def token_count(text: Column | str, definition: str) -> Column:
