@@ -133,7 +133,8 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, id_co
     like any others; an empty table gives an empty one.
     """
     cut = docs.select(F.col(id_column).alias("doc_id"), token_pieces(F.col(text_column), definition, capacity).alias("pieces"))
-    pieces = cut_lineage(cut.select("doc_id", F.posexplode("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*"))
+    # every document has a piece; the outer form spares a filter that would encode all texts twice
+    pieces = cut_lineage(cut.select("doc_id", F.posexplode_outer("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*"))
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     runs = plan_sequences(counts, capacity)
     runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
