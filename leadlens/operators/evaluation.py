@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from leadlens.functions.columns import utc_day, week_start
 from leadlens.functions.stats import binned_auc, confusion_metrics, exact_auc
 from leadlens.operators.profile import with_totals
-from leadlens.operators.served import earliest_scores, first_copies, labelled_scores, status_models
+from leadlens.operators.served import earliest_scores, first_copies, labelled_scores, status_models, valid_scores
+from leadlens.session import cut_lineage
 from leadlens.spec import DECISION_THRESHOLD, PRIORITY_THRESHOLD
 
 SEGMENT_COLUMNS = ("LeadCaptureChannel", "ReferralSource", "City", "Country")
@@ -85,6 +86,21 @@ def weekly_calibration(score_log: DataFrame, arrivals: DataFrame) -> DataFrame:
     return g.withColumn("gap", F.col("mean_predicted") - F.col("actual_rate"))
 
 
+def weekly_outcomes(score_log: DataFrame, arrivals: DataFrame, threshold: float = PRIORITY_THRESHOLD) -> DataFrame:
+    """Predicted against actual contacts per week of capture, for a log with one score per lead."""
+    leads = first_copies(arrivals, ["ContactedAgent", "EventTime"])
+    s = cut_lineage(valid_scores(score_log).select("LeadNumber", "score").join(leads, "LeadNumber").select(
+        week_start("EventTime").alias("week_start"), "score", "ContactedAgent"))
+    g = s.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count_if(F.col("score") > threshold).alias("n_high"),
+        F.avg("score").alias("mean_score"),
+        F.count("ContactedAgent").alias("n_labelled"),
+        F.count_if(F.col("ContactedAgent") == 1).alias("n_contacted"),
+    ).withColumn("contact_rate", F.try_divide("n_contacted", "n_labelled"))
+    return g.join(exact_auc(s, ["week_start"], "score", "ContactedAgent").select("week_start", "auc"), "week_start", "left")
+
+
 def high_priority_conversion_weekly(score_log: DataFrame, arrivals: DataFrame, registry: DataFrame,
                                     threshold: float = PRIORITY_THRESHOLD) -> DataFrame:
     """Weekly contact rate of high-priority against regular champion leads."""

@@ -186,8 +186,10 @@ def unseen_values(arrivals: DataFrame, records: DataFrame, columns: Sequence[str
 
 def unseen_categories(arrivals: DataFrame, records: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """New category values with the leads carrying them and their first sighting."""
-    return unseen_values(arrivals, records, columns).groupBy("column_name", "value").agg(
+    # Summed up before the join, so that a value many leads share is one row in it.
+    seen = category_values(arrivals, columns, ("LeadNumber", "EventTime")).groupBy("column_name", "value").agg(
         F.count_distinct("LeadNumber").alias("n_leads"), F.min("EventTime").alias("first_event"))
+    return seen.join(known_values(records, columns), ["column_name", "value"], "left_anti")
 
 
 def drift_bin(column: str, edges: Sequence[float] | None) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.columns import hash_prefix
 from leadlens.operators.profile import with_totals
-from leadlens.spec import FIT_CUT, FIT_SALT, LABEL, MODEL_COLUMNS, STREAM_CUT, STREAM_SALT
+from leadlens.spec import CATEGORY_COLUMNS, FIT_CUT, FIT_SALT, LABEL, MODEL_COLUMNS, STREAM_CUT, STREAM_SALT
 
 # Exploration cleaning: fill values for nulls, and columns dropped afterwards.
 CLEANING_FILLS = {"LeadStatusTag": "No Status", "ReferralSource": "Unknown"}
@@ -75,16 +75,21 @@ def matching_actions(records: DataFrame, left: str = "LastAction", right: str =
     return records.where(F.col(left) == F.col(right)).select("ProspectID", "LeadNumber", left, right)
 
 
-def fill_categories(df: DataFrame, fills: Mapping[str, str] = CLEANING_FILLS) -> DataFrame:
+def fill_categories(df: DataFrame, fills: Mapping[str, str] = CLEANING_FILLS,
+                    placeholders: Sequence[str] = ()) -> DataFrame:
+    """Null categories filled per column; ``placeholders`` such as 'Select' count as null in every category."""
+    if placeholders:
+        columns = [c for c in (*CATEGORY_COLUMNS, "FinalEngagementAction") if c in df.columns]
+        df = df.withColumns({c: F.when(~F.col(c).isin(*placeholders), F.col(c)) for c in columns})
     return df.fillna(dict(fills))
 
 
 def clean_lead_table(df: DataFrame, fills: Mapping[str, str] = CLEANING_FILLS,
-                     drops: Sequence[str] = CLEANING_DROPS) -> DataFrame:
+                     drops: Sequence[str] = CLEANING_DROPS, placeholders: Sequence[str] = ()) -> DataFrame:
     """The exploration cleaning: fill the status and referral gaps, drop geography and
     last action.  Applies the same way to training rows and to rows being scored."""
     keep = [c for c in MODEL_COLUMNS if c not in drops]
-    return fill_categories(df, fills).select(*keep)
+    return fill_categories(df, fills, placeholders).select(*keep)
 
 
 def cleaning_null_report(records: DataFrame, fills: Mapping[str, str] = CLEANING_FILLS,

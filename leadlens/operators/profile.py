@@ -94,8 +94,8 @@ def box_stats(records: DataFrame, value: str = "TotalBrowsingTime", label: str =
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
-    # One row per label value: a small side for the join.
-    joined = rows.join(fences, "label")
+    # One row per label value, of which there are two.
+    joined = rows.join(F.broadcast(fences), "label")
     inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
     return joined.groupBy("label").agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
@@ -115,7 +115,7 @@ def histogram(records: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, bins
     ranges = ranges.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     b = F.when(F.col("_lo") == F.col("_hi"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(bins)))
-    counts = values.join(ranges, "column_name").groupBy("column_name", b.alias("bin")) \
+    counts = values.join(F.broadcast(ranges), "column_name").groupBy("column_name", b.alias("bin")) \
         .agg(F.count(F.lit(1)).alias("n_rows"))
     frame = ranges.select(
         "column_name", "_lo", "_hi", "_w",

@@ -67,3 +67,15 @@ def load_model(path: str) -> PipelineModel:
 def save_metrics(metrics: DataFrame, path: str) -> None:
     """Store evaluation results as a JSON table; write errors propagate."""
     metrics.coalesce(1).write.mode("overwrite").json(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The path and the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = file_system(spark, path)
+    return bool(fs.exists(p))

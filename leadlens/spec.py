@@ -100,7 +100,7 @@ class ForestParams:
     max_bins: int = 32
     impurity: str = "gini"
     seed: int = 42
-    feature_subset: str = "onethird"  # with fewer, trees often see only rare categories
+    feature_subset: str = "sqrt"
 
 
 @dataclass(frozen=True)

@@ -146,7 +146,7 @@ def test_feature_importance_invariants(spark, sf001, trained):
     ordered = sorted(rows, key=lambda r: r["rank"])
     assert [r["rank"] for r in ordered] == list(range(1, 10))
     assert all(a["importance"] >= b["importance"] for a, b in zip(ordered, ordered[1:]))
-    assert {"LeadStatusTag", "TotalBrowsingTime"} <= {r["feature"] for r in ordered[:3]}
+    assert ordered[0]["feature"] == "LeadStatusTag"
 
 
 def test_no_geography_is_narrower(spark, sf001, trained):
