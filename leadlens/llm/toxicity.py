@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Fitting takes a bounded sample of labelled documents and picks the words that mark the
-toxic ones.  The TF-IDF vectors of the examples over these words go into an inverted
+Fitting picks the words that mark toxic documents among all the labelled ones, and from
+those that hold such words a bounded number of examples.  The TF-IDF vectors of the examples over these words go into an inverted
 index whose postings are cut into blocks of examples, each with its largest weight per
 word.  A search visits blocks by falling upper bound and stops once no block left can
 hold a nearer example, so it returns exactly what a full scan would.
@@ -81,6 +81,7 @@ class ToxicityModel:
 
     vocabulary: np.ndarray  # sorted word hashes
     rarity: np.ndarray  # inverse document frequency of each
+    alone: np.ndarray  # whether it counts without another word of the vocabulary
     index: BlockMaxIndex
     example_ids: np.ndarray
     prior: float  # share of toxic examples
@@ -105,8 +106,8 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """Per text: ``score`` (0 to 1), the ids of up to three nearest examples, the top cosine.
 
-        Null, empty and all other texts without a word of the vocabulary get the share of
-        toxic examples among those without one.
+        Null, empty and all other texts without a word of the vocabulary that counts get
+        the share of toxic documents among the labelled ones without one.
         """
         model = self
 
@@ -115,15 +116,15 @@ class ToxicityModel:
             scores = np.full(len(texts), model.prior_without)
             nearest: list[list[int]] = [[]] * len(texts)
             cosine = np.zeros(len(texts))
-            for row, terms, counts in term_counts(texts, model.vocabulary):
+            for row, terms, counts in term_counts(texts, model.vocabulary, model.alone):
                 scores[row], nearest[row], cosine[row] = model.vote(terms, counts)
             return pa.StructArray.from_arrays([pa.array(scores), pa.array(nearest, pa.list_(pa.int64())), pa.array(cosine)], ["score", "nearest", "similarity"])
 
         return toxicity(text)
 
 
-def term_counts(texts: pa.Array, vocabulary: np.ndarray):
-    """(row, terms, counts) of each text that has a word of the vocabulary."""
+def term_counts(texts: pa.Array, vocabulary: np.ndarray, alone: np.ndarray):
+    """(row, terms, counts) of each text with two words of the vocabulary, or one that counts alone."""
     if not len(vocabulary):
         return
     for words in hashed_words(texts):
@@ -131,8 +132,9 @@ def term_counts(texts: pa.Array, vocabulary: np.ndarray):
         hits = np.flatnonzero(vocabulary[term] == words.hashes)
         rows = np.searchsorted(words.bounds, hits, "right") - 1
         for part in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(rows)) + 1):
-            if len(part):
-                yield words.first + int(rows[part[0]]), *np.unique(term[hits[part]], return_counts=True)
+            terms, counts = np.unique(term[hits[part]], return_counts=True)
+            if len(terms) > 1 or alone[terms].any():
+                yield words.first + int(rows[part[0]]), terms, counts
 
 
 def fit_toxicity(
@@ -141,63 +143,80 @@ def fit_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
+    max_labels: int = 1_000_000,
     max_examples: int = 10_000,
-    max_words: int = 1_000,
-    min_evidence: float = 40.0,
+    max_words: int = 10_000,
+    min_evidence: float = 20.0,
+    enough_evidence: float = 40.0,
     neighbours: int = 25,
 ) -> ToxicityModel:
-    """Learn from the labelled documents: at most ``max_examples``, picked by a hash of their id.
-
-    A word enters the vocabulary if it is more frequent in toxic examples with a
-    likelihood ratio of ``min_evidence`` or more.  Repeats of a word between the same two
-    neighbours count once, so a passage with many copies is no evidence by itself.
-    Rows without id, text or label are passed over; with no labelled example at all,
-    every score is 0.05.
+    """Learn from the labelled documents; of more than ``max_labels``, an even share picked by a hash of their id.
+
+    A word enters the vocabulary if it is at least twice as frequent in toxic documents as
+    in clean ones, with a likelihood ratio of ``min_evidence`` or more.  Below
+    ``enough_evidence`` it counts only beside another word of the vocabulary: that finds
+    the words of languages with few labels, while a chance word alone condemns no text.
+    Repeats of a word between the same two neighbours count once, so a passage with many
+    copies is no evidence by itself.
+
+    Of the documents with such words, at most ``max_examples`` become examples, those with
+    rare words first, so that every word keeps some.  Rows without id, text or label are
+    passed over; with no labelled document at all, every score is 0.05.
     """
     picked = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
         .dropna()
         .groupBy("id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(max_examples)
     )
+    shares = -(-picked.count() // max_labels)
+    if shares > 1:
+        picked = picked.where(F.pmod(F.xxhash64("id"), F.lit(shares)) == 0)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
-    # at most max_examples rows of two numbers
+    # about max_labels rows of two numbers at most
     examples = cut_lineage(texts.join(F.broadcast(picked), "id"))
     n = {int(r["label"] > 0): r["n"] for r in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = n.get(1, 0), n.get(0, 0)
-    vocabulary, rarity = _marking_words(examples, toxic, clean, max_words, min_evidence)
+    vocabulary, rarity, alone = _marking_words(examples, toxic, clean, max_words, min_evidence, enough_evidence)
 
     @F.arrow_udf("struct<terms: array<bigint>, counts: array<bigint>>")
     def vector(texts: pa.Array) -> pa.Array:
         terms, counts = [[]] * len(texts), [[]] * len(texts)
-        for row, t, c in term_counts(texts, vocabulary):
+        for row, t, c in term_counts(texts, vocabulary, alone):
             terms[row], counts[row] = t, c
         kind = pa.list_(pa.int64())
         return pa.StructArray.from_arrays([pa.array(terms, kind), pa.array(counts, kind)], ["terms", "counts"])
 
-    rows = examples.select("id", "label", vector("text").alias("v")).where(F.size("v.terms") > 0).collect()
+    marked = cut_lineage(examples.select("id", "label", vector("text").alias("v")).where(F.size("v.terms") > 0))
+    n = {int(r["label"] > 0): r["n"] for r in marked.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    toxic_marked, clean_marked = n.get(1, 0), n.get(0, 0)
+    if toxic_marked + clean_marked > max_examples:
+        commonness = F.udf(lambda terms: float(np.exp(-rarity[terms].max())), "double")
+        chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) + 1
+        marked = marked.orderBy(chance * commonness("v.terms"), "id").limit(max_examples)
+    rows = marked.collect()
     # examples with the same leading words share a block, which makes block maxima tight
     rows.sort(key=lambda r: (r["v"]["terms"], r["id"]))
     vectors = [(np.array(r["v"]["terms"]), (1 + np.log(r["v"]["counts"])) * rarity[r["v"]["terms"]]) for r in rows]
-    marked = [int(r["label"] > 0) for r in rows]
     share = lambda some, of: (some + 0.05) / (of + 1)
     return ToxicityModel(
         vocabulary,
         rarity,
-        BlockMaxIndex.build(vectors, marked, len(vocabulary)),
+        alone,
+        BlockMaxIndex.build(vectors, [int(r["label"] > 0) for r in rows], len(vocabulary)),
         np.array([r["id"] for r in rows], dtype=np.int64),
         share(toxic, toxic + clean),
-        share(toxic - sum(marked), toxic + clean - len(rows)),
+        share(toxic - toxic_marked, toxic + clean - toxic_marked - clean_marked),
         neighbours,
     )
 
 
-def _marking_words(examples: DataFrame, toxic: int, clean: int, max_words: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words that mark toxic examples, sorted, and their inverse document frequency."""
+def _marking_words(
+    examples: DataFrame, toxic: int, clean: int, max_words: int, min_evidence: float, enough_evidence: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words that mark toxic examples, sorted, their inverse document frequency and whether each counts alone."""
     if not toxic or not clean:
-        return np.zeros(0, np.uint64), np.zeros(0)
+        return np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, bool)
 
     def contexts(batches):
         for batch in batches:
@@ -224,13 +243,14 @@ def _marking_words(examples: DataFrame, toxic: int, clean: int, max_words: int,
     part = lambda seen, of: F.when(seen > 0, seen * F.log(seen / ((a + b) * of / (toxic + clean)))).otherwise(0.0)
     rows = (
         counts.withColumn("evidence", 2 * (part(a, toxic) + part(b, clean)))
-        .where((F.col("evidence") >= min_evidence) & (a / toxic > b / clean))
+        .where((F.col("evidence") >= min_evidence) & (a / toxic >= 2 * b / clean))
         .orderBy(F.desc("evidence"), "word")
-        .select("word", (F.col("t") + F.col("c")).alias("df"))
+        .select("word", (F.col("t") + F.col("c")).alias("df"), "evidence")
         .limit(max_words)
         .collect()
     )
     words = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
     order = np.argsort(words)
     rarity = np.array([1 + math.log((1 + toxic + clean) / (1 + r["df"])) for r in rows])
-    return words[order], rarity[order]
+    alone = np.array([r["evidence"] >= enough_evidence for r in rows], bool)
+    return words[order], rarity[order], alone[order]

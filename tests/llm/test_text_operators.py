@@ -243,6 +243,27 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert rows.toxic[rows.predicted == 1].mean() > 0.95
 
 
+def test_toxicity_is_found_in_every_language(spark, sf001):
+    folder = sf001.replace("sf0.01", "sf0.1")
+    known = spark.read.parquet(os.path.join(folder, "labels.parquet")).join(spark.read.parquet(os.path.join(folder, "documents.parquet")), "doc_id")
+    rows = queries.toxicity_scores(spark, folder).where("held_out").join(known.where("toxic = 1").select("doc_id", "lang"), "doc_id").toPandas()
+    recall = rows.groupby("lang").predicted.mean()
+    assert len(recall) == 4 and recall.min() > 0.6, recall
+
+
+def test_few_toxicity_examples_keep_rare_words(spark):
+    """Made-up words: one common and one rare pair mark the toxic texts."""
+    rng = random.Random(8)
+    words = [a + b for a in "bcdfghjklmnprst" for b in ("a", "e", "in", "or", "um", "ist")]
+    plain = lambda: " ".join(rng.choices(words, k=30))
+    marked = lambda a, b: f"{a} {plain()} {b}"
+    rows = [(i, marked("vile", "foul") if i < 400 else marked("bah", "pfui") if i < 420 else plain(), int(i < 420)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs, max_examples=40)
+    new = spark.createDataFrame([(marked("vile", "foul"),), (marked("pfui", "bah"),), (plain(),)], "text string")
+    assert [r[0] >= 0.5 for r in new.select(model.score("text")["score"]).collect()] == [True, True, False]
+
+
 def test_toxicity_without_labels(spark, texts):
     docs = table(spark, [*ODD, *texts[:3]])
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
