@@ -6,6 +6,9 @@ Each of the BANDS hash functions is a band of one row: a window is checked again
 template if both have the same smallest shingle under any of them.  A whole copy fills
 at least a third of its window, and one with 80% of the shingles a quarter, so it is
 missed with a chance of at most 0.75 ** BANDS, one in ten thousand.
+
+A notice of fewer than five words is one shingle of its own length, looked up at every
+word.  Where notices of several licenses fit the same words, the closest one counts.
 """
 
 from __future__ import annotations
@@ -56,16 +59,51 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    (
+        "GPL-2.0-or-later",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    (
+        "LGPL-2.1-or-later",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    (
+        "LGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    (
+        "AGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Licensed under the ISC License."),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+        "above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "is marked with CC0 1.0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("All rights reserved", "All rights reserved."),
 )
 
 FOUND = "array<struct<license: string, containment: double, excerpt: string>>"
 
 
-def shingle_hashes(words: np.ndarray) -> np.ndarray:
-    """One hash for each run of SHINGLE words."""
-    n = max(0, len(words) - SHINGLE + 1)
+def shingle_hashes(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
+    """One hash for each run of ``size`` words."""
+    n = max(0, len(words) - size + 1)
     total = np.zeros(n, np.uint64)
-    for i in range(SHINGLE):
+    for i in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
     return mix(total)
 
@@ -77,12 +115,16 @@ class Templates:
     names: list[str]
     shingles: list[np.ndarray]
     least: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by step: numbers of templates, their minima, these minima's leading bits
+    short: list[tuple[str, int, np.uint64]]  # name, number of words and hash of each notice shorter than a shingle
 
     @classmethod
     def of(cls, notices: tuple[tuple[str, str], ...]) -> Templates:
-        shingles = [np.unique(shingle_hashes(next(hashed_words(pa.array([text]))).hashes)) for _, text in notices]
-        if short := [text for (_, text), s in zip(notices, shingles, strict=True) if not len(s)]:
-            raise ValueError(f"a template needs {SHINGLE} words: {short[0]!r}")
+        words = [next(hashed_words(pa.array([text]))).hashes for _, text in notices]
+        if empty := [name for (name, _), w in zip(notices, words, strict=True) if not len(w)]:
+            raise ValueError(f"a template needs a word: {empty[0]!r}")
+        short = [(name, len(w), shingle_hashes(w, len(w))[0]) for (name, _), w in zip(notices, words, strict=True) if len(w) < SHINGLE]
+        names = [name for (name, _), w in zip(notices, words, strict=True) if len(w) >= SHINGLE]
+        shingles = [np.unique(shingle_hashes(w)) for w in words if len(w) >= SHINGLE]
         steps = [max(1, (1 << (len(s) - 1).bit_length()) // 2) for s in shingles]
         least = {}
         for step in sorted(set(steps)):
@@ -91,14 +133,14 @@ class Templates:
             leading = np.zeros((BANDS, 1 << _LEADING_BITS), bool)
             leading[np.arange(BANDS), minima >> np.uint64(64 - _LEADING_BITS)] = True
             least[step] = own, minima, leading
-        return cls([name for name, _ in notices], shingles, least)
+        return cls(names, shingles, least, short)
 
     def retrieve(self, words: Words, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(template, first shingle, end) of each window that shares a band with a template."""
         found: dict[int, set[tuple[int, int]]] = {step: set() for step in self.least}
         for band in range(BANDS):
             minima, step = band_hash(shingles, band), 1
-            while step <= max(self.least):
+            while step <= max(self.least, default=0):
                 if step in self.least:
                     own, least, leading = self.least[step]
                     padded = np.append(minima, np.full(2, _LARGEST))
@@ -116,19 +158,28 @@ class Templates:
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, float, int, int]]:
         """(row, license, containment, first byte, end byte): the best window of each license in each text."""
         for words in hashed_words(texts):
-            shingles = shingle_hashes(words.hashes)
-            if not len(shingles):
-                continue
             best: dict[tuple[int, str], tuple[float, int, int]] = {}
-            for template, lo, hi in self.retrieve(words, shingles):
+            for name, size, notice in self.short:
+                at = np.flatnonzero(shingle_hashes(words.hashes, size) == notice)
+                rows = np.searchsorted(words.bounds, at, "right") - 1
+                inside = at + size <= words.bounds[rows + 1]
+                for row, first in zip(*np.unique(rows[inside], return_index=True), strict=True):
+                    place = at[inside][first]
+                    best.setdefault((int(row), name), (1.0, int(words.starts[place]), int(words.ends[place + size - 1])))
+            shingles = shingle_hashes(words.hashes)
+            found, closest = [], np.zeros(len(shingles))
+            for template, lo, hi in self.retrieve(words, shingles) if len(shingles) else ():
                 hits = lo + np.flatnonzero(np.isin(shingles[lo:hi], self.shingles[template]))
                 rows = np.searchsorted(words.bounds, hits, "right") - 1
                 for row in np.unique(rows).tolist():  # a window may reach over several short texts
                     own = hits[(rows == row) & (hits + SHINGLE <= words.bounds[row + 1])]
                     share = len(np.unique(shingles[own])) / len(self.shingles[template])
-                    key = row, self.names[template]
-                    if share >= CONTAINED and share > best.get(key, (0.0,))[0]:
-                        best[key] = share, int(words.starts[own[0]]), int(words.ends[own[-1] + SHINGLE - 1])
+                    if share >= CONTAINED:
+                        found.append((row, self.names[template], share, own))
+                        closest[own] = np.maximum(closest[own], share)
+            for row, name, share, own in found:
+                if share > best.get((row, name), (0.0,))[0] and 2 * np.count_nonzero(closest[own] > share) <= len(own):
+                    best[row, name] = share, int(words.starts[own[0]]), int(words.ends[own[-1] + SHINGLE - 1])
             for (row, name), (share, start, end) in sorted(best.items()):
                 yield words.first + row, name, share, start, end
 
@@ -142,7 +193,7 @@ def license_notices(text: Column | str, notices: tuple[tuple[str, str], ...] = N
     """Array of (license, containment, excerpt) per text, one entry for each license it names.
 
     ``containment`` is the share of the notice's five-word shingles found close together;
-    0.8 is the least.  Null and empty texts name none.
+    0.8 is the least, and shorter notices are found whole.  Null and empty texts name none.
     """
     templates = Templates.of(notices)
 
