@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped into one line per block element.  Lines of menus, forms, adverts and
-the like keep their place but count as blank.  Text lengths are summed over a sliding
-window of lines: the text starts where the sum surges from zero and ends where it dives
-back to zero.
+the like are dropped and leave one blank line each.  Text lengths are summed over a
+sliding window of lines: the text starts where the sum surges from zero and ends where it
+dives back to zero.  Further stretches of text count if they lie in the same element as
+the largest.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines
+ENOUGH = 40  # characters of a further stretch of text
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+>""", re.IGNORECASE | re.DOTALL
@@ -34,6 +36,8 @@ APART_NAMES = set(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer comment comments respond disqus share sharing social related "
     "complementary contentinfo search".split()
 )
+# in a class name such as has-sidebar these say that the element holds the part, or lacks it
+HOLDERS = set("has have with without no not hide show is layout content body".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
@@ -42,30 +46,36 @@ class Line:
     text: str
     blank: bool  # counts as having no text
     linked: int  # characters inside links
-    whole: int  # number of the innermost main or article element, 0 for none
+    whole: int  # number of the main or article element around it, 0 for none
+    around: tuple[int, int]  # numbers of the element that holds the text and of its parent
 
 
 @dataclass
 class Page:
     """Open elements and finished lines while a page is read."""
 
-    open: list[tuple[str, bool, int]] = field(default_factory=list)  # name, apart, number of the article
+    open: list[tuple[str, int, int, int]] = field(default_factory=list)  # name, number of the dropped element, of the article, own number
     lines: list[Line] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     articles: int = 0
+    elements: int = 0
+    noted: int = 0  # the last dropped element that left a blank line
+    inside: set[int] = field(default_factory=set)  # articles in elements that are dropped otherwise
 
     def add(self, text: str) -> None:
         if text and not (self.open and self.open[-1][1]):
             self.parts.append(text)
-            if any(name == "a" for name, _, _ in self.open[-3:]):
+            if any(name == "a" for name, *_ in self.open[-3:]):
                 self.linked += len(text)
 
     def end_line(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
-        apart, whole = (self.open[-1][1], self.open[-1][2]) if self.open else (False, 0)
-        if text or apart:
-            self.lines.append(Line(text, not text, self.linked, whole))
+        _, apart, whole, _ = self.open[-1] if self.open else ("", 0, 0, 0)
+        if text or apart and apart != self.noted:
+            holders = [number for name, _, _, number in self.open[-4:] if name not in INLINE]
+            self.lines.append(Line(text, not text, self.linked, whole, tuple(([0, 0] + holders)[-2:])))
+            self.noted = apart or self.noted
         self.parts, self.linked = [], 0
 
     def start(self, name: str, attributes: str) -> None:
@@ -79,12 +89,17 @@ class Page:
             self.open.pop()
         if name in VOID or attributes.endswith("/") and name not in WHOLE:
             return
-        _, apart, whole = self.open[-1] if self.open else ("", False, 0)
-        if name in ("main", "article") and not apart:
+        self.elements += 1
+        _, apart, whole, _ = self.open[-1] if self.open else ("", 0, 0, 0)
+        if name in ("main", "article") and not (apart and whole):
             self.articles += 1
             whole = whole or self.articles  # an article inside another belongs to it
-        apart = apart or name in APART or name == "header" and not whole or name not in WHOLE and _is_apart(attributes)
-        self.open.append((name, apart, whole))
+            if apart:
+                self.inside.add(whole)
+                apart = 0
+        if not apart and (name in APART or name == "header" and not whole or name not in WHOLE and _is_apart(attributes)):
+            apart = self.elements
+        self.open.append((name, apart, whole, self.elements))
 
     def end(self, name: str) -> None:
         if name not in INLINE:
@@ -99,11 +114,12 @@ def _is_apart(attributes: str) -> bool:
     if not attributes:
         return False
     names = " ".join(filter(None, (v for found in _NAMES.findall(attributes) for v in found))).lower()
-    return bool(APART_NAMES.intersection(re.split(r"[^a-z]+", names))) or bool(_HIDDEN.search(attributes))
+    parts = (set(re.split(r"[^a-z]+", name)) for name in names.split())
+    return any(p & APART_NAMES and not p & HOLDERS for p in parts) or bool(_HIDDEN.search(attributes))
 
 
-def page_lines(source: str) -> list[Line]:
-    """The page's text, one line per block; blank lines stand for the parts that aren't content."""
+def read_page(source: str) -> Page:
+    """The page with its text in lines, one per block; blank lines stand for the parts that aren't content."""
     page, at = Page(), 0
     while match := _TAG.search(source, at):
         page.add(source[at : match.start()])
@@ -119,23 +135,33 @@ def page_lines(source: str) -> list[Line]:
             page.start(name, match[3])
     page.add(source[at:])
     page.end_line()
-    return page.lines
+    return page
 
 
 def main_text(source: str | None) -> str:
     """The blocks of the page's main text, joined by an empty line; empty if there is none."""
-    lines = page_lines(source or "")
-    sizes: dict[int, int] = {}
+    page = read_page(source or "")
+    lines, sizes = page.lines, {}
     for line in lines:
         sizes[line.whole] = sizes.get(line.whole, 0) + len(line.text)
-    marked = max((w for w in sizes if w and sizes[w]), key=lambda w: (sizes[w], -w), default=0)
+    largest = lambda numbers: max((w for w in numbers if w and sizes[w]), key=lambda w: (sizes[w], -w), default=0)
+    marked = largest(sizes.keys() - page.inside)
+    if not marked and (held := largest(page.inside & sizes.keys())) and sizes[held] > sizes.get(0, 0):
+        marked = held  # a form or sidebar around the whole text, not a teaser beside it
     if marked:  # the page says where its main text is
         lengths = [len(x.text) if x.whole == marked else 0 for x in lines]
     else:
-        lengths = [0 if x.blank or 2 * x.linked > len(x.text) else len(x.text) for x in lines]
+        lengths = [0 if x.blank or x.whole or 2 * x.linked > len(x.text) else len(x.text) for x in lines]
     regions = _regions(lengths)
     if not marked and regions:
-        regions = [max(regions, key=lambda r: (sum(lengths[r[0] : r[1]]), -r[0]))]
+        main = max(regions, key=lambda r: (sum(lengths[r[0] : r[1]]), -r[0]))
+        held: dict[int, int] = {}
+        for i in range(*main):
+            held[lines[i].around[0]] = held.get(lines[i].around[0], 0) + lengths[i]
+            held[lines[i].around[1]] = held.get(lines[i].around[1], 0) + lengths[i]
+        parent = max(held, key=lambda e: (held[e], -e))
+        beside = lambda r: sum(lengths[i] for i in range(*r) if parent in lines[i].around)
+        regions = [r for r in regions if r == main or beside(r) >= ENOUGH]
     return "\n\n".join(lines[i].text for a, b in regions for i in range(a, b) if lengths[i])
 
 
