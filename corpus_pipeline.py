@@ -15,7 +15,7 @@ from leadlens.llm.pseudonyms import pseudonym_key, pseudonymise_documents
 from leadlens.llm.simhash import near_duplicates
 from leadlens.llm.tokens import tokenizer_definition
 from leadlens.llm.toxicity import fit_toxicity
-from leadlens.session import scratch_path
+from leadlens.session import cut_lineage, scratch_path
 from leadlens.sources.tables import read_table
 
 
@@ -26,10 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-equal documents, the one with the smallest id; rows without an id stay."""
-    groups = near_duplicates(docs, shingle_words=4, max_distance=4)
-    repeats = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-equal documents, one row: that with the smallest id, or any if none has one.
+
+    Each row has a key of its own, so ids may repeat or be missing.
+    """
+    rows = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key").alias("key"), "text")
+    groups = near_duplicates(keyed, shingle_words=4, max_distance=4, id_column="key")
+    repeats = groups.where("doc_id.row_key != component_id.row_key").select("doc_id.row_key")
+    return rows.join(repeats, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
