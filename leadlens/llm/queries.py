@@ -14,6 +14,7 @@ from leadlens.llm.packing import pack_documents
 from leadlens.llm.pages import page_text
 from leadlens.llm.pseudonyms import pseudonym_key, pseudonymise
 from leadlens.llm.quality import assess_quality
+from leadlens.llm.search import rank_documents
 from leadlens.llm.simhash import near_duplicates
 from leadlens.llm.tokens import token_count, tokenizer_definition
 from leadlens.llm.toxicity import fit_toxicity
@@ -91,3 +92,33 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     new = docs.select("doc_id", F.col("text").alias("original"), pseudonymise("text", pseudonym_key(spark)).alias("text"))
     return new.select("doc_id", "text", F.coalesce(F.col("text") != F.col("original"), F.lit(False)).alias("changed"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
+
+
+# What benchmark_search returns, as DuckDB SQL over the same tables.
+BENCHMARK_SEARCH_SQL = r"""
+WITH terms AS (
+    SELECT row, doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT row_number() OVER () AS row, * FROM documents)
+), wanted AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM benchmark
+), lengths AS (SELECT row, count(*) AS n FROM terms GROUP BY row
+), totals AS (SELECT count(*) AS n_docs, sum(n)::BIGINT AS n_terms FROM lengths
+), norms AS (SELECT row, 100 - 50 + (50 * n * n_docs) // n_terms AS m FROM lengths, totals
+), counts AS (SELECT row, doc_id, term, count(*) AS tf FROM terms WHERE term IN (SELECT term FROM wanted) GROUP BY ALL
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w FROM counts, totals GROUP BY term, n_docs
+), scores AS (
+    SELECT item_id, row, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM wanted JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (row) GROUP BY item_id, row, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
