@@ -10,6 +10,7 @@ from pyspark.ml.feature import ImputerModel, StringIndexerModel
 from pyspark.sql import functions as F
 
 from leadlens.operators import features as feat
+from leadlens.operators.monitoring import data_quality
 from leadlens.operators.prepare import is_fit, is_training, modelling_rows
 from leadlens.plans import modeling
 from leadlens.plans.scoring import score, split_negative_visits
@@ -115,6 +116,11 @@ def test_stream_equals_batch_and_restart_repeats_nothing(spark, sf0001, trained,
     assert spark.read.parquet(f"{out}/quarantine").count() == bad.count()
     again = jobs.stream_score_arrivals(spark, model_path, landing, out)
     assert again.count() == len(s_rows)
+    # what the stream saw of each file, without another pass over it
+    seen = jobs.batch_quality(spark, out)
+    assert seen.where("first_file != last_file").count() == 0
+    report = data_quality(arrivals)
+    assert sorted(map(tuple, seen.select("first_file", *report.columns[1:]).collect())) == sorted(map(tuple, report.collect()))
 
 
 def test_stream_reads_missing_column_as_null(spark, trained, tmp_path):

@@ -100,7 +100,9 @@ def test_routed_and_hot_tables_repeat_nothing(spark, tmp_path):
     _scores(spark, staged, "s0", s, 0)
     os.link(os.path.join(staged, "s0.parquet"), os.path.join(landing, "s0.parquet"))
     hot = jobs.route_scored_leads(spark, landing, out + "/route")
+    assert hot.columns == ["score_id", "ProspectID", "LeadNumber", "model_version", "scored_at", "p_contact"]
     assert sorted(r["score_id"] for r in hot.collect()) == [1, 2, 3]
+    assert os.path.isdir(out + "/route/history/day=2025-03-01")
     assert spark.read.parquet(out + "/route/history").count() == 5
     assert jobs.route_scored_leads(spark, landing, out + "/route").count() == 3
     table = {r["ProspectID"]: r for r in jobs.hot_leads_upsert(spark, registry, landing, out + "/hot").collect()}
@@ -199,3 +201,14 @@ def test_alerts_survive_a_restart(spark, tmp_path):
     assert alerts() == alerts() == [("Newtown", "a")]
     _land(spark, landing, "b", [_lead(2, "p", 1, "b", 20, city="Newtown"), _lead(3, "p", 1, "b", 20, city="Oldtown")], 1)
     assert alerts() == [("Newtown", "a"), ("Oldtown", "b")]
+
+
+def test_a_batch_opens_only_its_own_days(spark, tmp_path):
+    """A damaged folder of another day doesn't matter."""
+    from leadlens.streaming.landing import land_new
+
+    path = str(tmp_path / "t")
+    rows = lambda *ids: spark.createDataFrame([(i, T0 + dt.timedelta(days=i)) for i in ids], "id long, at timestamp")
+    land_new(rows(1, 2), 0, path, "id", "at", "day")
+    (tmp_path / "t" / "day=2025-03-02" / "batch=0" / "broken.parquet").write_bytes(b"not a table")
+    assert [r["id"] for r in land_new(rows(2, 9), 1, path, "id", "at", "day").collect()] == [9]
