@@ -9,8 +9,10 @@ partitions before it.  No task ever holds more than one range partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ def running_totals(
     partitions: int | None = None,
 ) -> DataFrame:
     """One row per distinct (keys, order) value with, for every named sum,
-    ``<name>`` (its total at this value) and ``<name>_before`` (the total over
-    strictly smaller values of ``order`` in the same key group).
+    ``<name>`` (its total at this value), ``<name>_before`` (the total over
+    strictly smaller values of ``order`` in the same key group) and
+    ``<name>_total`` (the whole group's).
 
     Rows with a null ``order`` value are ignored.
     """
@@ -52,6 +55,7 @@ def running_totals(
     bases = per_part.select(
         *[F.col(k).alias(f"_b_{k}") for k in (_PID, *keys)],
         *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_base") for c in names],
+        *[F.sum(c).over(Window.partitionBy(*keys)).alias(f"{c}_total") for c in names],
     )
     within = Window.partitionBy(_PID, *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
@@ -63,6 +67,7 @@ def running_totals(
     return joined.select(
         *keys, order, *names,
         *[(F.col(f"{c}_local") + F.col(f"{c}_base")).alias(f"{c}_before") for c in names],
+        *[f"{c}_total" for c in names],
     )
 
 
@@ -77,36 +82,55 @@ def exact_quantiles(
     value: str,
     probs: Mapping[str, float],
     partitions: int | None = None,
+    moments: bool = False,
 ) -> DataFrame:
     """Continuous quantiles per key group: the p-quantile of n sorted values lies at
     0-based position (n - 1) * p, interpolated linearly between neighbours.
 
     Returns one row per key group with a non-null value: the keys, ``n`` and one
-    column per named probability.
+    column per named probability; with ``moments`` also ``mean``, ``stddev`` (of a
+    sample) and ``max``, from the same table of distinct values.
     """
     keys = list(keys)
-    ranks = running_totals(df, keys, value, {"_c": F.lit(1).cast("long")}, partitions)
-    totals = ranks.groupBy(*[F.col(k).alias(f"_t_{k}") for k in keys]).agg(F.sum("_c").alias("n"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys] or [F.lit(True)]
-    joined = ranks.join(totals, cond, "inner").select(
-        *keys, F.col(value).cast("double").alias("_v"), "_c", "_c_before", "n"
-    )
-    aggs = [F.first("n").alias("n")]
+    x, n = F.col(value).cast("double"), F.col("_c_total")
+    t = running_totals(df, keys, value, {"_c": F.lit(1).cast("long"), "_s": x}, partitions)
+    aggs = [F.first(n).alias("n")]
     for name, p in probs.items():
-        pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
+        pos = (n - 1).cast("double") * F.lit(float(p))
         lo, hi = F.floor(pos), F.ceil(pos)
-        aggs.append(F.max(F.when(_holds_rank(lo), F.col("_v"))).alias(f"{name}__lo"))
-        aggs.append(F.max(F.when(_holds_rank(hi), F.col("_v"))).alias(f"{name}__hi"))
+        aggs.append(F.max(F.when(_holds_rank(lo), x)).alias(f"{name}__lo"))
+        aggs.append(F.max(F.when(_holds_rank(hi), x)).alias(f"{name}__hi"))
         aggs.append(F.first(pos).alias(f"{name}__pos"))
-    grouped = joined.groupBy(*keys).agg(*aggs)
+    if moments:
+        mean = F.col("_s_total") / n
+        squares = F.sum(F.col("_c") * (x - mean) * (x - mean))
+        aggs += [F.first(mean).alias("mean"), squares.alias("_squares"), F.max(x).alias("max")]
+    grouped = t.groupBy(*keys).agg(*aggs)
     out = [*keys, "n"]
     for name in probs:
         lo_v, hi_v, pos = F.col(f"{name}__lo"), F.col(f"{name}__hi"), F.col(f"{name}__pos")
         frac = pos - F.floor(pos)
         out.append((lo_v + (hi_v - lo_v) * frac).alias(name))
+    if moments:
+        out += ["mean", F.when(F.col("n") > 1, F.sqrt(F.col("_squares") / (F.col("n") - 1))).alias("stddev"), "max"]
     return grouped.select(*out)
 
 
+def _class_counts(df: DataFrame, keys: list[str], score: str, label: str, partitions: int | None) -> DataFrame:
+    """Positives and negatives at each distinct score, below it and in the whole group."""
+    sums = {"_pos": (F.col(label) == 1).cast("long"), "_neg": (F.col(label) != 1).cast("long")}
+    return running_totals(df.where(F.col(label).isNotNull()), keys, score, sums, partitions)
+
+
+def _wins() -> Column:
+    """How often a positive outscores a negative, a tie counting one half."""
+    return F.sum(F.col("_pos").cast("double") * (F.col("_neg_before").cast("double") + F.col("_neg") / 2.0)).alias("_wins")
+
+
+def _auc(n_pos: Column, n_neg: Column) -> Column:
+    return F.when((n_pos > 0) & (n_neg > 0), F.col("_wins") / (n_pos.cast("double") * n_neg.cast("double")))
+
+
 def exact_auc(
     df: DataFrame,
     keys: Sequence[str],
@@ -120,48 +144,69 @@ def exact_auc(
     Returns the keys, ``n_pos``, ``n_neg`` and ``auc`` (null when a class is missing).
     """
     keys = list(keys)
-    t = running_totals(
-        df.where(F.col(label).isNotNull()),
-        keys,
-        score,
-        {
-            "_pos": (F.col(label) == 1).cast("long"),
-            "_neg": (F.col(label) != 1).cast("long"),
-        },
-        partitions,
-    )
-    g = t.groupBy(*keys).agg(
-        F.sum(F.col("_pos").cast("double") * (F.col("_neg_before").cast("double") + F.col("_neg") / 2.0)).alias("_num"),
-        F.sum("_pos").alias("n_pos"),
-        F.sum("_neg").alias("n_neg"),
+    t = _class_counts(df, keys, score, label, partitions)
+    g = t.groupBy(*keys).agg(_wins(), F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"))
+    return g.select(*keys, "n_pos", "n_neg", _auc(F.col("n_pos"), F.col("n_neg")).alias("auc"))
+
+
+def classifier_metrics(
+    df: DataFrame,
+    keys: Sequence[str],
+    score: str,
+    label: str,
+    threshold: float = 0.5,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Confusion counts, the rates of :func:`confusion_metrics` and the exact ``auc`` per
+    key group, all from one table of distinct scores.  Rows without a score don't count."""
+    keys = list(keys)
+    above = F.col(score) > threshold
+    count = lambda which, c: F.coalesce(F.sum(F.when(which, F.col(c))), F.lit(0))
+    g = _class_counts(df, keys, score, label, partitions).groupBy(*keys).agg(
+        F.sum(F.col("_pos") + F.col("_neg")).alias("n_leads"),
+        count(above, "_pos").alias("tp"), count(above, "_neg").alias("fp"),
+        count(~above, "_pos").alias("fn"), count(~above, "_neg").alias("tn"),
+        _wins(),
     )
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                 F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
-    return g.select(*keys, "n_pos", "n_neg", auc.alias("auc"))
+    auc = _auc(F.col("tp") + F.col("fn"), F.col("fp") + F.col("tn"))
+    return g.select(*keys, "n_leads", "tp", "fp", "fn", "tn", *_rates(), auc.alias("auc"))
 
 
 def binned_auc(df: DataFrame, keys: Sequence[str], score: str, label: str, n_bins: int = 1000) -> DataFrame:
-    """AUC from at most ``n_bins`` equal-width score bins on [0, 1]; scores sharing
-    a bin count as tied.  One small aggregation, no global ordering of rows."""
+    """AUC from at most ``n_bins`` score bins; scores sharing a bin count as tied.
+
+    The bins are cut at quantiles of all scores, so they are as fine where scores lie
+    close together.  No ordering of all rows is needed."""
     keys = list(keys)
-    b = F.least(F.floor(F.col(score) * n_bins), F.lit(n_bins - 1)).cast("int")
-    binned = (
-        df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
-        .groupBy(*keys, b.alias("_bin"))
-        .agg(F.sum((F.col(label) == 1).cast("long")).alias("_pos"),
-             F.sum((F.col(label) != 1).cast("long")).alias("_neg"))
-    )
+    rows = cut_lineage(df.where(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
+        *keys, F.col(score).cast("double").alias("_score"), F.col(label).alias("_label")))
+    steps = [i / n_bins for i in range(1, n_bins)]
+    cuts = sorted(set(rows.agg(F.percentile_approx("_score", steps, 20 * n_bins)).first()[0] or [0.0]))
+    bins = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_score", outputCol="_bin")
+    binned = bins.transform(rows).groupBy(*keys, "_bin").agg(
+        F.sum((F.col("_label") == 1).cast("long")).alias("_pos"), F.sum((F.col("_label") != 1).cast("long")).alias("_neg"))
     # At most n_bins rows per group: an ordered window over them is cheap.
     w = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     cum = binned.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    g = cum.groupBy(*keys).agg(
-        F.sum(F.col("_pos").cast("double") * (F.col("_neg_before") + F.col("_neg") / 2.0)).alias("_num"),
-        F.sum("_pos").alias("n_pos"),
-        F.sum("_neg").alias("n_neg"),
-    )
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                 F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
-    return g.select(*keys, "n_pos", "n_neg", auc.alias("auc"))
+    g = cum.groupBy(*keys).agg(_wins(), F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"))
+    return g.select(*keys, "n_pos", "n_neg", _auc(F.col("n_pos"), F.col("n_neg")).alias("auc"))
+
+
+def _rates() -> list[Column]:
+    """Accuracy, precision and recall from the columns n_leads, tp, fp, fn and tn."""
+    n = F.col("n_leads").cast("double")
+    tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
+    pos_prec = F.when(tp + fp > 0, tp / (tp + fp))
+    neg_prec = F.when(tn + fn > 0, tn / (tn + fn))
+    weighted = F.coalesce((tp + fn) / n * pos_prec, F.lit(0.0)) + F.coalesce((tn + fp) / n * neg_prec, F.lit(0.0))
+    accuracy = (tp + tn) / n
+    return [
+        accuracy.alias("accuracy"),
+        weighted.alias("weighted_precision"),
+        accuracy.alias("weighted_recall"),
+        pos_prec.alias("positive_precision"),
+        F.when(tp + fn > 0, tp / (tp + fn)).alias("positive_recall"),
+    ]
 
 
 def confusion_metrics(df: DataFrame, keys: Sequence[str], score: str, label: str,
@@ -177,19 +222,4 @@ def confusion_metrics(df: DataFrame, keys: Sequence[str], score: str, label: str
         F.count_if(~pred & actual).alias("fn"),
         F.count_if(~pred & ~actual).alias("tn"),
     )
-    n = F.col("n_leads").cast("double")
-    tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
-    pos_prec = F.when(tp + fp > 0, tp / (tp + fp))
-    neg_prec = F.when(tn + fn > 0, tn / (tn + fn))
-    weighted_precision = (
-        F.coalesce((tp + fn) / n * pos_prec, F.lit(0.0)) + F.coalesce((tn + fp) / n * neg_prec, F.lit(0.0))
-    )
-    accuracy = (tp + tn) / n
-    return g.select(
-        *keys, "n_leads", "tp", "fp", "fn", "tn",
-        accuracy.alias("accuracy"),
-        weighted_precision.alias("weighted_precision"),
-        accuracy.alias("weighted_recall"),
-        pos_prec.alias("positive_precision"),
-        F.when(tp + fn > 0, tp / (tp + fn)).alias("positive_recall"),
-    )
+    return g.select(*keys, "n_leads", "tp", "fp", "fn", "tn", *_rates())

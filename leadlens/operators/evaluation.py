@@ -1,8 +1,9 @@
 """Quality of served models against known outcomes.
 
 Every report scores a lead once per model (its earliest score) and labels it by
-its first-delivered copy.  Metrics come from grouped confusion counts and the
-distributed exact AUC, so nothing is collected per model into one task.
+its first-delivered copy.  Confusion counts and exact AUC come from one
+distributed table of distinct scores, so inputs are joined once and nothing is
+collected per model into one task.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.columns import utc_day, week_start
-from leadlens.functions.stats import binned_auc, confusion_metrics, exact_auc
+from leadlens.functions.stats import binned_auc, classifier_metrics, exact_auc
 from leadlens.operators.profile import with_totals
 from leadlens.operators.served import earliest_scores, first_copies, labelled_scores, status_models, valid_scores
 from leadlens.session import cut_lineage
@@ -28,9 +29,7 @@ def evaluate_scores(score_log: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Per model: confusion counts, accuracy, weighted and positive-class precision
     and recall, and exact AUC over its labelled leads."""
     s = labelled_scores(score_log, arrivals)
-    conf = confusion_metrics(s, ["model_version"], "score", "ContactedAgent", DECISION_THRESHOLD)
-    auc = exact_auc(s, ["model_version"], "score", "ContactedAgent").select("model_version", "auc")
-    return conf.join(auc, "model_version", "left")
+    return classifier_metrics(s, ["model_version"], "score", "ContactedAgent", DECISION_THRESHOLD)
 
 
 def live_model_health(score_log: DataFrame, arrivals: DataFrame, floor: float = 0.8) -> DataFrame:
@@ -52,13 +51,9 @@ def segment_metrics(score_log: DataFrame, arrivals: DataFrame, registry: DataFra
     s = labelled_scores(champion_only(score_log, registry), arrivals, segments)
     long = s.unpivot(["LeadNumber", "score", "ContactedAgent"], list(segments), "segment_column", "segment_value")
     keys = ["segment_column", "segment_value"]
-    conf = confusion_metrics(long, keys, "score", "ContactedAgent", DECISION_THRESHOLD)
-    auc = exact_auc(long, keys, "score", "ContactedAgent").select(*keys, "auc")
-    joined = conf.join(auc, [conf[k].eqNullSafe(auc[k]) for k in keys], "left")
-    return joined.select(
-        *[conf[k] for k in keys], conf["n_leads"], (conf["tp"] + conf["fn"]).alias("n_contacted"),
-        conf["accuracy"], conf["positive_precision"], conf["positive_recall"], auc["auc"],
-    )
+    m = classifier_metrics(long, keys, "score", "ContactedAgent", DECISION_THRESHOLD)
+    return m.select(*keys, "n_leads", (F.col("tp") + F.col("fn")).alias("n_contacted"), "accuracy", "positive_precision",
+                    "positive_recall", "auc")
 
 
 def conversion_by_bucket(score_log: DataFrame, arrivals: DataFrame, registry: DataFrame,
@@ -125,12 +120,12 @@ def _pair_scores(score_log: DataFrame, registry: DataFrame, a: str, b: str) -> D
     """Earliest scores of the models with statuses ``a`` and ``b`` side by side, per lead both scored."""
     versions = registry.where(F.col("status").isin(a, b)).select("model_version", "status")
     s = earliest_scores(score_log.join(versions.select("model_version"), "model_version", "left_semi"))
-    s = s.join(versions, "model_version")
-    left = s.where(F.col("status") == a).select("LeadNumber", F.col("model_version").alias("_va"),
-                                                 F.col("score").alias("p_a"), F.col("scored_at").alias("at_a"))
-    right = s.where(F.col("status") == b).select("LeadNumber", F.col("model_version").alias("_vb"),
-                                                  F.col("score").alias("p_b"), F.col("scored_at").alias("at_b"))
-    return left.join(right, "LeadNumber")
+    # Already dealt out by lead, so bringing a lead's two scores together moves no rows.
+    of = lambda status: F.max(F.when(F.col("status") == status, F.struct("model_version", "score", "scored_at")))
+    both = s.join(versions, "model_version").groupBy("LeadNumber").agg(of(a).alias("a"), of(b).alias("b"))
+    return both.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select(
+        "LeadNumber", F.col("a.score").alias("p_a"), F.col("a.scored_at").alias("at_a"),
+        F.col("b.score").alias("p_b"), F.col("b.scored_at").alias("at_b"))
 
 
 def compare_models(score_log: DataFrame, arrivals: DataFrame, registry: DataFrame,
@@ -139,7 +134,7 @@ def compare_models(score_log: DataFrame, arrivals: DataFrame, registry: DataFram
     absolute score difference and each side's AUC over the labelled common leads."""
     pairs = _pair_scores(score_log, registry, champion, challenger)
     labels = first_copies(arrivals, ["ContactedAgent"]).select("LeadNumber", "ContactedAgent")
-    pairs = pairs.join(labels, "LeadNumber", "left")
+    pairs = cut_lineage(pairs.join(labels, "LeadNumber", "left").select("p_a", "p_b", "ContactedAgent"))
     stats = pairs.agg(
         F.count(F.lit(1)).alias("n_common"),
         F.count_if((F.col("p_a") > 0.5) != (F.col("p_b") > 0.5)).alias("n_disagree"),

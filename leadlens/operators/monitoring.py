@@ -3,7 +3,7 @@ latency, input rate, data quality, drift and new categories."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from leadlens.spec import CATEGORY_COLUMNS, MODEL_COLUMNS, PRIORITY_THRESHOLD
 
 QUALITY_COLUMNS = tuple(c for c in MODEL_COLUMNS if c not in ("ProspectID", "LeadNumber"))
 
+PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+SKETCH_K = 400
+
 # Drift bins for the numeric inputs: lower edges, each bin including its lower edge, the last open.
 DRIFT_EDGES = {
     "TotalVisits": (0, 10, 20, 50, 75, 100, 150, 200, 300),
@@ -27,12 +30,29 @@ DRIFT_EDGES = {
 
 def score_distribution(score_log: DataFrame) -> DataFrame:
     """Per model: count, mean, sample standard deviation and continuous percentiles of P(contact)."""
+    q = exact_quantiles(valid_scores(score_log), ["model_version"], "score",
+                        PERCENTILES, moments=True)
+    return q.select("model_version", "n", "mean", "stddev", "p05", "p25", "p50", "p75", "p95")
+
+
+def daily_score_sketches(score_log: DataFrame, k: int = SKETCH_K) -> DataFrame:
+    """Per model and UTC day of scoring: the number of scores and a KLL sketch of them.
+
+    A sketch takes some kilobytes however many scores it stands for, and sketches of
+    several days merge into that of the whole period.  Ranks are off by about 2 / k at most."""
     s = valid_scores(score_log)
-    moments = s.groupBy("model_version").agg(F.avg("score").alias("mean"), F.stddev_samp("score").alias("stddev"))
-    q = exact_quantiles(s, ["model_version"], "score",
-                        {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95})
-    return q.join(moments, "model_version").select(
-        "model_version", "n", "mean", "stddev", "p05", "p25", "p50", "p75", "p95")
+    return s.groupBy("model_version", utc_day("scored_at").alias("day")).agg(
+        F.count("score").alias("n"), F.kll_sketch_agg_double("score", F.lit(k)).alias("sketch"))
+
+
+def sketched_percentiles(sketches: DataFrame, probs: Mapping[str, float] = PERCENTILES,
+                         period: Mapping[str, Column] | None = None) -> DataFrame:
+    """Percentiles of the scores behind daily sketches, per model and, if given, per named ``period`` of ``day``."""
+    keys = ["model_version", *(column.alias(name) for name, column in (period or {}).items())]
+    merged = sketches.where(F.col("n") > 0).groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    return merged.select("model_version", *(period or {}), "n",
+                         *(F.kll_sketch_get_quantile_double("sketch", F.lit(float(p))).alias(name) for name, p in probs.items()))
 
 
 def lead_regions(arrivals: DataFrame, regions: DataFrame) -> DataFrame:
@@ -54,10 +74,9 @@ def champion_scores_by_region(score_log: DataFrame, arrivals: DataFrame, regions
 def score_distribution_by_region(score_log: DataFrame, arrivals: DataFrame, regions: DataFrame,
                                  registry: DataFrame) -> DataFrame:
     s = champion_scores_by_region(score_log, arrivals, regions, registry)
-    moments = s.groupBy("region").agg(F.avg("score").alias("mean_score"), F.stddev_samp("score").alias("stddev_score"))
-    q = exact_quantiles(s, ["region"], "score", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    return q.join(moments, "region").select(
-        "region", F.col("n").alias("n_leads"), "mean_score", "stddev_score", "p25", "p50", "p75")
+    q = exact_quantiles(s, ["region"], "score", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, moments=True)
+    return q.select("region", F.col("n").alias("n_leads"), F.col("mean").alias("mean_score"),
+                    F.col("stddev").alias("stddev_score"), "p25", "p50", "p75")
 
 
 def disparate_impact(score_log: DataFrame, arrivals: DataFrame, regions: DataFrame, registry: DataFrame,
@@ -102,10 +121,9 @@ def scoring_latency(score_log: DataFrame, arrivals: DataFrame) -> DataFrame:
     s = distinct_scores(score_log).join(file_arrival_times(arrivals), "arrival_file", "inner")
     s = s.select("model_version", utc_day("scored_at").alias("day"),
                  seconds_between("scored_at", "file_arrived_at").alias("latency"))
-    q = exact_quantiles(s, ["model_version", "day"], "latency", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
-    mx = s.groupBy("model_version", "day").agg(F.max("latency").alias("max_latency"))
-    return q.join(mx, ["model_version", "day"]).select("model_version", "day", "n", "p50", "p95", "p99",
-                                                       "max_latency")
+    q = exact_quantiles(s, ["model_version", "day"], "latency", {"p50": 0.5, "p95": 0.95, "p99": 0.99},
+                        moments=True)
+    return q.select("model_version", "day", "n", "p50", "p95", "p99", F.col("max").alias("max_latency"))
 
 
 def stream_throughput(arrivals: DataFrame) -> DataFrame:
@@ -155,17 +173,23 @@ def failing_validation(prefix: str = "") -> Column:
         F.lit(False))
 
 
+def quality_counts(columns: Sequence[str] = QUALITY_COLUMNS) -> list[Column]:
+    """Aggregates: rows, rows failing validation, and nulls of each column as ``n_null_<column>``."""
+    return [F.count(F.lit(1)).alias("n_rows"), F.count_if(failing_validation()).alias("n_invalid"),
+            *[F.count_if(F.col(c).isNull()).alias(f"n_null_{c}") for c in columns]]
+
+
+def quality_report(counts: DataFrame, ids: Sequence[str] = ("arrival_file",), columns: Sequence[str] = QUALITY_COLUMNS) -> DataFrame:
+    """Rows of :func:`quality_counts` as one row per column: nulls, their rate, and the rows failing validation."""
+    stack = ", ".join(f"'{c}', `n_null_{c}`" for c in columns)
+    long = counts.selectExpr(*ids, "n_rows", "n_invalid", f"stack({len(columns)}, {stack}) AS (column_name, n_null)")
+    return long.select(*ids, "column_name", "n_rows", "n_null", (F.col("n_null") / F.col("n_rows")).alias("null_rate"), "n_invalid")
+
+
 def data_quality(arrivals: DataFrame, columns: Sequence[str] = QUALITY_COLUMNS) -> DataFrame:
     """Per arrived file and modelling column: null count and rate, and the file's
     rows failing validation.  Works per micro-batch too (one file per batch)."""
-    g = arrivals.groupBy("arrival_file").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(failing_validation()).alias("n_invalid"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
-    stack = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(columns))
-    long = g.selectExpr("arrival_file", "n_rows", "n_invalid", f"stack({len(columns)}, {stack}) AS (column_name, n_null)")
-    return long.select("arrival_file", "column_name", "n_rows", "n_null",
-                       (F.col("n_null") / F.col("n_rows")).alias("null_rate"), "n_invalid")
+    return quality_report(arrivals.groupBy("arrival_file").agg(*quality_counts(columns)), columns=columns)
 
 
 def category_values(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS, ids: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ and returns the report as a DataFrame (lazy; nothing is collected)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlens.operators import evaluation, monitoring, prepare, profile, ranking, rollout
 from leadlens.sources import tables as t
@@ -145,6 +146,12 @@ def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.score_distribution(t.score_log(spark, tables_dir))
 
 
+def score_percentiles_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate score percentiles per model and week, from one small sketch per model and day."""
+    sketches = monitoring.daily_score_sketches(t.score_log(spark, tables_dir))
+    return monitoring.sketched_percentiles(sketches, period={"week_start": F.trunc("day", "week")})
+
+
 def score_distribution_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.score_distribution_by_region(
         t.score_log(spark, tables_dir), t.lead_arrivals(spark, tables_dir), t.city_regions(spark, tables_dir),

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.functions.stats import confusion_metrics, exact_auc
+from leadlens.functions.stats import classifier_metrics
 from leadlens.operators.features import lead_pipeline
 from leadlens.operators.prepare import is_fit, is_training, labelled, valid_visits
 from leadlens.operators.profile import with_totals
@@ -47,9 +47,7 @@ def holdout_metrics(model: PipelineModel, rows: DataFrame, spec: FeatureSpec = L
     """AUC, accuracy, weighted and positive-class precision and recall on ``rows``,
     from one scoring pass (confusion counts and an exact AUC)."""
     scored = with_p_contact(model.transform(rows)).select(F.lit(1).alias("_g"), spec.label, "p_contact")
-    conf = confusion_metrics(scored, ["_g"], "p_contact", spec.label)
-    auc = exact_auc(scored, ["_g"], "p_contact", spec.label)
-    return conf.join(auc, "_g", "left")
+    return classifier_metrics(scored, ["_g"], "p_contact", spec.label)
 
 
 def train(records: DataFrame, spec: FeatureSpec = LEAD_SPEC) -> tuple[PipelineModel, DataFrame, int]:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadlens.functions.stats import binned_auc, confusion_metrics, exact_auc, exact_quantiles, running_totals
+from leadlens.functions.stats import binned_auc, classifier_metrics, confusion_metrics, exact_auc, exact_quantiles, running_totals
 
 
 def brute_quantile(values, p):
@@ -116,3 +116,32 @@ def test_adaptive_range_partitions_keep_order(spark):
         xs = [x for gg, x in vals if gg == g]
         for name, p in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):
             assert got[g][name] == pytest.approx(brute_quantile(xs, p))
+
+
+def test_binned_auc_of_scores_close_together(spark):
+    rng = np.random.default_rng(5)
+    y = rng.integers(0, 2, 4000)
+    s = np.clip(rng.normal(0.309 + 0.002 * y, 0.003), 0.30, 0.32)
+    df = spark.createDataFrame([(1, float(a), int(b)) for a, b in zip(s, y)], "g int, score double, y long")
+    exact = exact_auc(df, ["g"], "score", "y").first()["auc"]
+    assert abs(binned_auc(df, ["g"], "score", "y").first()["auc"] - exact) / exact < 0.005
+    assert binned_auc(df.limit(0), ["g"], "score", "y").count() == 0
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 10), st.sampled_from([0, 1, None])), min_size=1, max_size=80))
+def test_metrics_from_one_table_equal_separate_ones(spark, data):
+    df = spark.createDataFrame([(g, s / 10.0, y) for g, s, y in data], "g int, score double, y long")
+    conf = {r["g"]: r for r in confusion_metrics(df, ["g"], "score", "y").collect()}
+    auc = {r["g"]: r["auc"] for r in exact_auc(df, ["g"], "score", "y").collect()}
+    got = {r["g"]: r for r in classifier_metrics(df, ["g"], "score", "y", partitions=3).collect()}
+    assert got.keys() == conf.keys()
+    for g, r in got.items():
+        assert tuple(r)[:-1] == pytest.approx(tuple(conf[g])) and r["auc"] == pytest.approx(auc[g])
+
+
+def test_moments_beside_quantiles(spark):
+    df = spark.createDataFrame([(1, 2.0), (1, 4.0), (1, 4.0), (1, 9.0), (2, 3.0), (2, None)], "g int, x double")
+    rows = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", {"m": 0.5}, moments=True).collect()}
+    assert (rows[1]["mean"], rows[1]["max"], rows[2]["stddev"]) == (4.75, 9.0, None)
+    assert rows[1]["stddev"] == pytest.approx(np.std([2, 4, 4, 9], ddof=1))
