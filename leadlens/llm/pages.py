@@ -1,10 +1,9 @@
 """Main text of web pages by the distribution of text over their lines.
 
-Markup is stripped into one line per block element.  Lines of menus, forms, adverts and
-the like are dropped and leave one blank line each.  Text lengths are summed over a
-sliding window of lines: the text starts where the sum surges from zero and ends where it
-dives back to zero.  Further stretches of text count if they lie in the same element as
-the largest.
+Markup is stripped into one line per block element.  Menus, forms, adverts and the like
+leave blank lines.  Text lengths are summed over a sliding window of lines: the text starts
+where the sum surges from zero and ends where it dives back to zero.  Further stretches of
+text count if they lie in the same element as the largest, or in articles as it does.
 """
 
 from __future__ import annotations
@@ -18,13 +17,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines
-ENOUGH = 40  # characters of a further stretch of text
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+>""", re.IGNORECASE | re.DOTALL
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_TELLING = re.compile("class|id|role|hidden|style", re.IGNORECASE)
+_UNSEEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style title textarea noscript template svg iframe".split())  # no text of the page inside
@@ -44,8 +43,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 @dataclass
 class Line:
     text: str
-    blank: bool  # counts as having no text
-    linked: int  # characters inside links
+    links: bool  # most of it is inside links, and it lies in no article
     whole: int  # number of the main or article element around it, 0 for none
     around: tuple[int, int]  # numbers of the element that holds the text and of its parent
 
@@ -74,10 +72,14 @@ class Page:
         _, apart, whole, _ = self.open[-1] if self.open else ("", 0, 0, 0)
         if text or apart and apart != self.noted:
             holders = [number for name, _, _, number in self.open[-4:] if name not in INLINE]
-            self.lines.append(Line(text, not text, self.linked, whole, tuple(([0, 0] + holders)[-2:])))
+            self.lines.append(Line(text, not whole and 2 * self.linked > len(text), whole, tuple(([0, 0] + holders)[-2:])))
             self.noted = apart or self.noted
         self.parts, self.linked = [], 0
 
+    def edge(self) -> None:
+        """Text outside an article is never in one stretch with text inside."""
+        self.lines += [Line("", False, 0, (0, 0))] * WINDOW
+
     def start(self, name: str, attributes: str) -> None:
         if name not in INLINE:
             self.end_line()
@@ -93,6 +95,8 @@ class Page:
         _, apart, whole, _ = self.open[-1] if self.open else ("", 0, 0, 0)
         if name in ("main", "article") and not (apart and whole):
             self.articles += 1
+            if not whole:
+                self.edge()
             whole = whole or self.articles  # an article inside another belongs to it
             if apart:
                 self.inside.add(whole)
@@ -106,16 +110,25 @@ class Page:
             self.end_line()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == name:
+                if self.open[i][2] and not (i and self.open[i - 1][2]):
+                    self.edge()
                 del self.open[i:]
                 break
 
 
 def _is_apart(attributes: str) -> bool:
-    if not attributes:
+    """Whether an element is page furniture by its class, its whole id or role, or hidden."""
+    if not _TELLING.search(attributes):
         return False
-    names = " ".join(filter(None, (v for found in _NAMES.findall(attributes) for v in found))).lower()
-    parts = (set(re.split(r"[^a-z]+", name)) for name in names.split())
-    return any(p & APART_NAMES and not p & HOLDERS for p in parts) or bool(_HIDDEN.search(attributes))
+    values = {name.lower(): (a or b or c).lower() for name, a, b, c in _ATTRIBUTE.findall(attributes)}
+    classes = (set(re.split(r"[^a-z]+", name)) for name in values.get("class", "").split())
+    return (
+        "hidden" in values
+        or values.get("id") in APART_NAMES
+        or values.get("role") in APART_NAMES
+        or any(c & APART_NAMES and not c & HOLDERS for c in classes)
+        or bool(_UNSEEN.search(values.get("style", "")))
+    )
 
 
 def read_page(source: str) -> Page:
@@ -139,29 +152,29 @@ def read_page(source: str) -> Page:
 
 
 def main_text(source: str | None) -> str:
-    """The blocks of the page's main text, joined by an empty line; empty if there is none."""
+    """The blocks of the page's main text, joined by an empty line; empty if there is none.
+
+    Outside articles, lines made of links count as blank where several follow each other:
+    they are a menu.
+    """
     page = read_page(source or "")
-    lines, sizes = page.lines, {}
-    for line in lines:
-        sizes[line.whole] = sizes.get(line.whole, 0) + len(line.text)
-    largest = lambda numbers: max((w for w in numbers if w and sizes[w]), key=lambda w: (sizes[w], -w), default=0)
-    marked = largest(sizes.keys() - page.inside)
-    if not marked and (held := largest(page.inside & sizes.keys())) and sizes[held] > sizes.get(0, 0):
-        marked = held  # a form or sidebar around the whole text, not a teaser beside it
-    if marked:  # the page says where its main text is
-        lengths = [len(x.text) if x.whole == marked else 0 for x in lines]
-    else:
-        lengths = [0 if x.blank or x.whole or 2 * x.linked > len(x.text) else len(x.text) for x in lines]
+    lines = page.lines
+    links = [False, *(x.links for x in lines), False]
+    lengths = [0 if links[i + 1] and (links[i] or links[i + 2]) else len(x.text) for i, x in enumerate(lines)]
     regions = _regions(lengths)
-    if not marked and regions:
-        main = max(regions, key=lambda r: (sum(lengths[r[0] : r[1]]), -r[0]))
+    if not regions:
+        return ""
+    main = max(regions, key=lambda r: (sum(lengths[r[0] : r[1]]), -r[0]))
+    if article := lines[main[0]].whole:
+        belongs = lambda line: line.whole == article or line.whole and line.whole not in page.inside
+    else:
         held: dict[int, int] = {}
         for i in range(*main):
-            held[lines[i].around[0]] = held.get(lines[i].around[0], 0) + lengths[i]
-            held[lines[i].around[1]] = held.get(lines[i].around[1], 0) + lengths[i]
+            for element in lines[i].around:
+                held[element] = held.get(element, 0) + lengths[i]
         parent = max(held, key=lambda e: (held[e], -e))
-        beside = lambda r: sum(lengths[i] for i in range(*r) if parent in lines[i].around)
-        regions = [r for r in regions if r == main or beside(r) >= ENOUGH]
+        belongs = lambda line: parent in line.around
+    regions = [r for r in regions if r == main or any(lengths[i] and belongs(lines[i]) for i in range(*r))]
     return "\n\n".join(lines[i].text for a, b in regions for i in range(a, b) if lengths[i])
 
 
