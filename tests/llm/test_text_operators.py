@@ -213,9 +213,9 @@ def test_replies_are_linked(spark):
         (1, 0, "Hello there\nHow are you?", None, ()),
         (1, 1, "Fine.", 0, (0,)),
         (1, 2, "Good", 1, (1, 0)),
-        (1, 3, "", None, ()),
-        (2, 0, "", None, ()),
-        (None, 0, "", None, ()),
+        (1, 3, "> never said", None, ()),
+        (2, 0, "> Fine.", None, ()),
+        (None, 0, "> Fine.", None, ()),
         (2, None, "", None, ()),
     }
 
