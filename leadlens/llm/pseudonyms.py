@@ -22,12 +22,20 @@ SECRET = r"(?i:\b(?:token|secret|password|passwd|api[_-]?key)\s{0,3}[:=]\s{0,3})
 ADDRESS = r"(?<![\p{L}\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\d]|\.\d)"
 DATE = r"(?<![\p{L}\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}([./])\d{2}\1\d{4})(?![\p{L}\d]|[./-]\d)"
 SOCIAL = r"(?<![\p{L}\d-])\d{3}-\d{2}-\d{4}(?![\p{L}\d]|-\d)"
-PHONE = r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\p{L}\d]|[.-]\d)|(?<![\p{L}\d])\+\d{8,15}(?!\d)"
-_COUNTRY = r"\+\d{1,3}[ .-]?(?:\(0\) ?)?"
-# pairs of digits, as in 06 12 34 56 78, and an undivided last part, as in +49 30 1234567
-PAIRS = rf"(?<![\p{{L}}\d.-])(?:(?:{_COUNTRY}\d{{1,4}}|0\d{{2,4}})(?:[ ./-]\d\d){{3,4}}|0\d(?:[ .-]\d\d){{4}})(?![\p{{L}}\d]|[.-]\d)"
-UNDIVIDED = rf"(?<![\p{{L}}\d.-])(?:{_COUNTRY}(?:\d{{2,5}}|\(\d{{2,5}}\))[ ./-]|\(0\d{{2,4}}\) ?|0\d{{2,4}}(?:[ /-]| [/-] ))\d{{5,9}}(?![\p{{L}}\d]|[.-]\d)"
-PHONE = f"{PHONE}|{PAIRS}|{UNDIVIDED}"
+# Phone numbers need a country code, an area code in brackets or with a leading 0, or the
+# North American layout.  Grouped thousands, lists of years and versions have none of these.
+_COUNTRY = r"\+[1-9]\d{0,2}[ .-]?(?!000)(?:\(0\) ?)?"
+_ALONE = r"(?<![\p{L}\d])(?<!\d[ .-])"
+_END = r"(?![\p{L}\d]|[.-]\d)"
+_FORMS = (
+    rf"(?:{_COUNTRY}(?:\(\d{{2,4}}\) ?|\d{{2,4}}[ .-])|\(\d{{2,4}}\) ?|0\d{{1,3}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}",
+    r"[2-9]\d\d(?:-[2-9]\d\d-|\.[2-9]\d\d\.| [2-9]\d\d )\d{4}",
+    r"\+\d{8,15}",
+    # pairs of digits, as in 06 12 34 56 78, and an undivided last part, as in +49 30 1234567
+    rf"(?:{_COUNTRY}\d{{1,4}}|0\d{{2,4}})(?:[ ./-]\d\d){{3,4}}|0\d(?:[ .-]\d\d){{4}}",
+    rf"(?:{_COUNTRY}(?:\d{{2,5}}|\(\d{{2,5}}\))[ ./-]|\(0\d{{2,4}}\) ?|0\d{{2,4}}(?:[ /-]| [/-] ))\d{{5,9}}",
+)
+PHONE = f"{_ALONE}(?:{'|'.join(_FORMS)}){_END}"
 CARD = r"(?<![\p{L}\d.-])(?:\d{13,19}+|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\p{L}\d]|-\d)"
 ANY = "|".join((EMAIL, SECRET, ADDRESS, DATE, SOCIAL, CARD, PHONE))
 
