@@ -23,7 +23,7 @@ LETTERS = r"[A-Za-zÀ-ÿ]+"
 DIMENSIONS = 32  # code points are counted modulo this; distances can only shrink by it
 LEAF = 24  # words compared at once
 PART_WORDS = 20_000  # words that a task searches, about
-SAMPLE = 50_000  # words that place the planes between parts; all words are searched
+SAMPLE = 50_000  # words, about, that place the planes between parts; all words are searched
 _HIGH = 255
 
 
@@ -227,8 +227,9 @@ def spelling_variants(
     """
     words = occurrences.where(F.char_length(word_column) >= min_length).groupBy(F.col(word_column).alias("word")).agg(F.count("*").alias("n"))
     words = cut_lineage(words.where(F.col("n") >= min_count))
-    sample = [r[0] for r in words.orderBy(F.xxhash64("word"), "word").select("word").limit(SAMPLE).collect()]
-    parts = WordParts.of(sample, part_words * len(sample) / max(words.count(), 1))
+    one_in = words.count() // SAMPLE + 1
+    sample = [r[0] for r in words.where(F.pmod(F.xxhash64("word"), F.lit(one_in)) == 0).select("word").collect()]
+    parts = WordParts.of(sample, part_words / one_in)
     found = parts.spread(words).groupBy("length", "part").applyInArrow(_search_part, "word string, n bigint, n_near bigint, near_n bigint, near string")
     near = found.groupBy("word", "n").agg(
         F.sum("n_near").alias("n_near"), F.min(F.when(F.col("near").isNotNull(), F.struct((-F.col("near_n")).alias("n"), "near"))).alias("best")
