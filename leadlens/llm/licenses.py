@@ -8,7 +8,8 @@ at least a third of its window, and one with 80% of the shingles a quarter, so i
 missed with a chance of at most 0.75 ** BANDS, one in ten thousand.
 
 A notice of fewer than five words is one shingle of its own length, looked up at every
-word.  Where notices of several licenses fit the same words, the closest one counts.
+word.  Where notices of several licenses fit the same words, the closest one counts, or
+the longest of equally close ones.
 """
 
 from __future__ import annotations
@@ -94,8 +95,23 @@ NOTICES = (
     ("CC0-1.0", "is marked with CC0 1.0"),
     ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
     ("All rights reserved", "All rights reserved."),
+    ("MIT", "MIT License"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("ISC", "ISC License"),
 )
 
+# SPDX names that source files state in a line of their own
+IDENTIFIERS = (
+    "MIT ISC Apache-2.0 MPL-2.0 BSD-2-Clause BSD-3-Clause CC0-1.0 Unlicense GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later "
+    "LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only LGPL-3.0-or-later AGPL-3.0-only AGPL-3.0-or-later"
+).split()
+NOTICES += tuple((name, f"SPDX-License-Identifier: {name}") for name in IDENTIFIERS)
+
+CREATIVE_COMMONS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+NOTICES += tuple((f"CC-{terms}-{version}", f"CC {terms} {version}") for terms in CREATIVE_COMMONS for version in ("1.0", "2.0", "2.5", "3.0", "4.0"))
+
 FOUND = "array<struct<license: string, containment: double, excerpt: string>>"
 
 
@@ -159,13 +175,6 @@ class Templates:
         """(row, license, containment, first byte, end byte): the best window of each license in each text."""
         for words in hashed_words(texts):
             best: dict[tuple[int, str], tuple[float, int, int]] = {}
-            for name, size, notice in self.short:
-                at = np.flatnonzero(shingle_hashes(words.hashes, size) == notice)
-                rows = np.searchsorted(words.bounds, at, "right") - 1
-                inside = at + size <= words.bounds[rows + 1]
-                for row, first in zip(*np.unique(rows[inside], return_index=True), strict=True):
-                    place = at[inside][first]
-                    best.setdefault((int(row), name), (1.0, int(words.starts[place]), int(words.ends[place + size - 1])))
             shingles = shingle_hashes(words.hashes)
             found, closest = [], np.zeros(len(shingles))
             for template, lo, hi in self.retrieve(words, shingles) if len(shingles) else ():
@@ -175,11 +184,19 @@ class Templates:
                     own = hits[(rows == row) & (hits + SHINGLE <= words.bounds[row + 1])]
                     share = len(np.unique(shingles[own])) / len(self.shingles[template])
                     if share >= CONTAINED:
-                        found.append((row, self.names[template], share, own))
-                        closest[own] = np.maximum(closest[own], share)
-            for row, name, share, own in found:
-                if share > best.get((row, name), (0.0,))[0] and 2 * np.count_nonzero(closest[own] > share) <= len(own):
+                        rank = share + min(len(own), 999) * 1e-6
+                        found.append((row, self.names[template], share, rank, own))
+                        closest[own] = np.maximum(closest[own], rank)
+            for row, name, share, rank, own in sorted(found, key=lambda f: -f[3]):
+                if share > best.get((row, name), (0.0,))[0] and 2 * np.count_nonzero(closest[own] > rank) <= len(own):
                     best[row, name] = share, int(words.starts[own[0]]), int(words.ends[own[-1] + SHINGLE - 1])
+            for name, size, notice in self.short:
+                at = np.flatnonzero(shingle_hashes(words.hashes, size) == notice)
+                rows = np.searchsorted(words.bounds, at, "right") - 1
+                inside = at + size <= words.bounds[rows + 1]
+                for row, first in zip(*np.unique(rows[inside], return_index=True), strict=True):
+                    place = at[inside][first]
+                    best.setdefault((int(row), name), (1.0, int(words.starts[place]), int(words.ends[place + size - 1])))
             for (row, name), (share, start, end) in sorted(best.items()):
                 yield words.first + row, name, share, start, end
 
