@@ -18,7 +18,7 @@ import regex
 from tokenizers import Tokenizer
 
 _NONE = np.int64(2**62)
-KNOWN_WORDS = 1_000_000  # words whose result a task keeps; the rest is worked out again
+KNOWN_BYTES = 250_000_000  # what the words whose result a task keeps may take; the rest is worked out again
 _SLOT_BITS = 18
 
 
@@ -165,20 +165,39 @@ def pieces(text: str, bpe: ArrayBpe) -> list[str]:
 GROUP_CHARS = 2_000_000  # text taken apart at once
 
 
-def by_piece(texts: Iterable[str | None], bpe: ArrayBpe, known: dict, encode: Callable[[list[str]], Iterable]) -> Iterator[list]:
+class KnownPieces(dict):
+    """Pieces of text and their results, with the bytes that they take, about."""
+
+    size = 0
+
+    def room_for(self, pieces: set[str]) -> bool:
+        """Whether the pieces fit in; if so they are counted."""
+        size = sum(200 + 5 * len(p) for p in pieces)  # a result may hold four bytes for each letter
+        if self.size + size > KNOWN_BYTES:
+            return False
+        self.size += size
+        return True
+
+    def clear(self) -> None:
+        super().clear()
+        self.size = 0
+
+
+def by_piece(texts: Iterable[str | None], bpe: ArrayBpe, known: KnownPieces, encode: Callable[[list[str]], Iterable]) -> Iterator[list]:
     """For each text, what ``encode`` gives for its pieces in order; null counts as empty.
 
-    Repeated pieces are looked up in ``known``, which holds at most KNOWN_WORDS and
-    the pieces of one group of texts.
+    Repeated pieces are looked up in ``known``, which takes at most KNOWN_BYTES or
+    what the pieces of one group of texts take.
     """
     group: list[list[str]] = []
     chars = 0
 
     def flush() -> Iterator[list]:
         new = set().union(*group).difference(known)
-        if len(known) + len(new) > KNOWN_WORDS:
+        if not known.room_for(new):
             known.clear()
             new = set().union(*group)
+            known.room_for(new)
         if new:
             known.update(zip(new, encode(list(new)), strict=True))
         for split in group:

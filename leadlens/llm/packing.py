@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.llm.bpe import by_piece, encoder
+from leadlens.llm.bpe import KnownPieces, by_piece, encoder
 from leadlens.session import cut_lineage
 
-_ids: dict[int, dict[str, bytes]] = {}  # by tokenizer, words this task has encoded
+_ids: dict[int, KnownPieces] = {}  # by tokenizer, words this task has encoded
 
 
 def token_pieces(text: Column | str, definition: str, capacity: int, end_id: int = 0) -> Column:
@@ -32,7 +32,7 @@ def token_pieces(text: Column | str, definition: str, capacity: int, end_id: int
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
     def cut(texts: pa.Array) -> pa.Array:
         bpe = encoder(definition)
-        known = _ids.setdefault(hash(definition), {})
+        known = _ids.setdefault(hash(definition), KnownPieces())
 
         def encode(words: list[str]) -> list[bytes]:
             ids, bounds = bpe.encode(words)

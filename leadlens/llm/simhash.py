@@ -14,6 +14,7 @@ from leadlens.llm.components import connected_components
 from leadlens.session import cut_lineage
 
 BITS = 64
+SALTS = 16
 SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 _WORD = re.compile(f"[^{SPACE}]+")
 _SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -54,14 +55,15 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     return fingerprint(text)
 
 
-def segments(max_distance: int) -> list[tuple[int, int, int]]:
-    """(first bit, width, radius) of each segment of a fingerprint.
+def segments(max_distance: int, rows: int = 0) -> list[tuple[int, int, int]]:
+    """(first bit, width, radius) of each segment of a fingerprint, for a table of so many ``rows``.
 
     Two fingerprints within ``max_distance`` bits agree in some segment up to its radius,
     since the radii plus one add up to ``max_distance + 1``.  About two bits of distance
-    fall to each segment: longer segments match few strangers, small radii keep the balls small.
+    fall to each segment, which keeps the balls small.  A large table takes fewer and longer
+    segments, of about as many bits as its number of rows has, so that few strangers match.
     """
-    n = max(1, (max_distance + 2) // 2)
+    n = max(1, min((max_distance + 2) // 2, BITS // max(1, rows.bit_length())))
     edges = [round(i * BITS / n) for i in range(n + 1)]
     spare, more = divmod(max_distance + 1 - n, n)
     return [(a, b - a, spare + (i < more)) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
@@ -96,7 +98,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         fingerprints.join(first, F.col("fp") == F.col("node"), "left").select("fp", F.coalesce("component", "fp").alias("part"))
     )
     own, around = [], []
-    for i, (at, width, radius) in enumerate(segments(max_distance)):
+    for i, (at, width, radius) in enumerate(segments(max_distance, fingerprints.count())):
         value = F.shiftrightunsigned("fp", at).bitwiseAND(F.lit((1 << width) - 1))
         own.append(_segment(i, value))
         around += [_segment(i, value.bitwiseXOR(F.lit(mask))) for mask in ball(width, radius)]
@@ -148,5 +150,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     parts = smallest.join(linked, F.col("fp") == F.col("node"), "left").withColumn("part", F.coalesce("component", "fp"))
     # a component's smallest id, back on each of its fingerprints
     named = parts.groupBy("part").agg(F.min("smallest").alias("component_id"))
-    by_fp = cut_lineage(parts.select("fp", "part").join(named, "part").select("fp", "component_id"))
+    # a component with very many fingerprints gets its name in several tasks
+    named = named.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = parts.select("fp", "part", F.pmod(F.xxhash64("fp"), F.lit(SALTS)).cast("int").alias("salt"))
+    by_fp = cut_lineage(salted.join(named, ["part", "salt"]).select("fp", "component_id"))
     return marked.join(by_fp, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadlens.llm.bpe import by_piece, encoder
+from leadlens.llm.bpe import KnownPieces, by_piece, encoder
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -20,7 +20,7 @@ def tokenizer_definition(path: str | None = None) -> str:
         return f.read()
 
 
-_counts: dict[int, dict[str, int]] = {}  # by tokenizer, what this task has counted
+_counts: dict[int, KnownPieces] = {}  # by tokenizer, what this task has counted
 
 
 def token_count(text: Column | str, definition: str) -> Column:
@@ -32,7 +32,7 @@ def token_count(text: Column | str, definition: str) -> Column:
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
         bpe = encoder(definition)
-        known = _counts.setdefault(hash(definition), {})
+        known = _counts.setdefault(hash(definition), KnownPieces())
         sizes = lambda words: np.diff(bpe.encode(words)[1]).tolist()
         return pa.array([sum(found) for found in by_piece((t.as_py() for t in texts), bpe, known, sizes)], pa.int64())
 

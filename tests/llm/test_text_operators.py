@@ -106,8 +106,10 @@ def test_near_duplicates_equal_brute_force(spark, texts):
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 4, 7])
-def test_segments_find_all_neighbours(distance):
-    parts = simhash.segments(distance)
+@pytest.mark.parametrize("rows", [0, 10**6, 10**9, 10**12])
+def test_segments_find_all_neighbours(distance, rows):
+    parts = simhash.segments(distance, rows)
+    assert len(parts) == 1 or min(width for _, width, _ in parts) >= rows.bit_length()
     assert sum(width for _, width, _ in parts) == 64
     assert sum(radius + 1 for *_, radius in parts) == distance + 1
 
