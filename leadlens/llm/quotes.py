@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlens.session import cut_lineage
+
 MARKS = r"^[ \t]*(?:>[ \t]?)+"
 ATTRIBUTION = r"^[ \t]*(?:On|Am|Le|El) .{1,200}(?:wrote|schrieb|écrit|escribió)[^:]{0,40}:[ \t\r]*$"
 SPAN = 256  # turns whose lines are compared in one task
@@ -69,7 +71,7 @@ def link_replies(
         F.col(conversation).alias("conv_id"), F.col(order).cast("long").alias("turn"), F.col(role).alias("role"), quoted_lines(F.col(text)).alias("lines")
     )
     lines = split.where("conv_id IS NOT NULL AND turn IS NOT NULL").select("conv_id", "turn", F.inline("lines")).where("hash IS NOT NULL")
-    found = _sources(lines.select("conv_id", "turn", "level", "hash"))
+    found = _sources(cut_lineage(lines.select("conv_id", "turn", "level", "hash")))
     votes = found.groupBy("conv_id", "turn", "level", "source").agg(F.count("*").alias("n"), F.collect_set("hash").alias("hashes"))
     sources = votes.groupBy("conv_id", "turn", "level").agg(
         F.max(F.struct("n", "source"))["source"].alias("source"), F.flatten(F.collect_list("hashes")).alias("hashes")
