@@ -30,11 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Each row has a key of its own, so ids may repeat or be missing.
     """
-    rows = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()))
-    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key").alias("key"), "text")
+    row_key = max(docs.columns, key=len) + "_row"  # no column has this name
+    rows = cut_lineage(docs.withColumn(row_key, F.monotonically_increasing_id()))
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row_key).alias("row_key")).alias("key"), "text")
     groups = near_duplicates(keyed, shingle_words=4, max_distance=4, id_column="key")
-    repeats = groups.where("doc_id.row_key != component_id.row_key").select("doc_id.row_key")
-    return rows.join(repeats, "row_key", "left_anti").select(docs.columns)
+    repeats = groups.where("doc_id.row_key != component_id.row_key").select(F.col("doc_id.row_key").alias(row_key))
+    return rows.join(repeats, row_key, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
