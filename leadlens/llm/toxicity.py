@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 Fitting picks the words that mark toxic documents among all the labelled ones, and from
-those that hold such words a bounded number of examples.  The TF-IDF vectors of the examples over these words go into an inverted
-index whose postings are cut into blocks of examples, each with its largest weight per
-word.  A search visits blocks by falling upper bound and stops once no block left can
-hold a nearer example, so it returns exactly what a full scan would.
+those that hold such words a bounded number of examples.  The TF-IDF vectors of the
+examples over these words go into an inverted index whose postings are cut into blocks of
+examples, each with its largest weight per word.  A search visits blocks by falling upper
+bound and stops once no block left can hold a nearer example, so it returns exactly what a
+full scan would.
 """
 
 from __future__ import annotations
@@ -146,18 +147,20 @@ def fit_toxicity(
     max_labels: int = 1_000_000,
     max_examples: int = 10_000,
     max_words: int = 10_000,
-    min_evidence: float = 20.0,
+    min_evidence: float = 10.8,
     enough_evidence: float = 40.0,
     neighbours: int = 25,
 ) -> ToxicityModel:
     """Learn from the labelled documents; of more than ``max_labels``, an even share picked by a hash of their id.
 
     A word enters the vocabulary if it is at least twice as frequent in toxic documents as
-    in clean ones, with a likelihood ratio of ``min_evidence`` or more.  Below
+    in clean ones, with a likelihood ratio of ``min_evidence`` or more (10.8: by chance in
+    one word of a thousand).  An id labelled twice is toxic if either label says so.  Below
     ``enough_evidence`` it counts only beside another word of the vocabulary: that finds
     the words of languages with few labels, while a chance word alone condemns no text.
     Repeats of a word between the same two neighbours count once, so a passage with many
-    copies is no evidence by itself.
+    copies is no evidence by itself.  Of more than ``max_words`` such words, those with the
+    most evidence stay.
 
     Of the documents with such words, at most ``max_examples`` become examples, those with
     rare words first, so that every word keeps some.  Rows without id, text or label are
@@ -179,21 +182,20 @@ def fit_toxicity(
     toxic, clean = n.get(1, 0), n.get(0, 0)
     vocabulary, rarity, alone = _marking_words(examples, toxic, clean, max_words, min_evidence, enough_evidence)
 
-    @F.arrow_udf("struct<terms: array<bigint>, counts: array<bigint>>")
+    @F.arrow_udf("struct<terms: array<bigint>, counts: array<bigint>, commonness: double>")
     def vector(texts: pa.Array) -> pa.Array:
-        terms, counts = [[]] * len(texts), [[]] * len(texts)
+        terms, counts, commonness = [[]] * len(texts), [[]] * len(texts), np.ones(len(texts))
         for row, t, c in term_counts(texts, vocabulary, alone):
-            terms[row], counts[row] = t, c
+            terms[row], counts[row], commonness[row] = t, c, np.exp(-rarity[t].max())
         kind = pa.list_(pa.int64())
-        return pa.StructArray.from_arrays([pa.array(terms, kind), pa.array(counts, kind)], ["terms", "counts"])
+        return pa.StructArray.from_arrays([pa.array(terms, kind), pa.array(counts, kind), pa.array(commonness)], ["terms", "counts", "commonness"])
 
     marked = cut_lineage(examples.select("id", "label", vector("text").alias("v")).where(F.size("v.terms") > 0))
     n = {int(r["label"] > 0): r["n"] for r in marked.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic_marked, clean_marked = n.get(1, 0), n.get(0, 0)
     if toxic_marked + clean_marked > max_examples:
-        commonness = F.udf(lambda terms: float(np.exp(-rarity[terms].max())), "double")
         chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) + 1
-        marked = marked.orderBy(chance * commonness("v.terms"), "id").limit(max_examples)
+        marked = marked.orderBy(chance * F.col("v.commonness"), "id").limit(max_examples)
     rows = marked.collect()
     # examples with the same leading words share a block, which makes block maxima tight
     rows.sort(key=lambda r: (r["v"]["terms"], r["id"]))

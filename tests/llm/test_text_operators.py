@@ -250,7 +250,7 @@ def test_toxicity_is_found_in_every_language(spark, sf001):
     known = spark.read.parquet(os.path.join(folder, "labels.parquet")).join(spark.read.parquet(os.path.join(folder, "documents.parquet")), "doc_id")
     rows = queries.toxicity_scores(spark, folder).where("held_out").join(known.where("toxic = 1").select("doc_id", "lang"), "doc_id").toPandas()
     recall = rows.groupby("lang").predicted.mean()
-    assert len(recall) == 4 and recall.min() > 0.6, recall
+    assert len(recall) == 4 and recall.min() > 0.75, recall
 
 
 def test_few_toxicity_examples_keep_rare_words(spark):
