@@ -88,7 +88,8 @@ def retrain(spark: SparkSession, arrivals: DataFrame, run_at: datetime, out_dir:
 
 
 def run_times(arrivals: DataFrame, days: int = 30) -> list[datetime]:
-    """The monthly runs whose window holds usable leads, and before whose window there are some."""
+    """The monthly runs whose window holds usable leads (labelled, with a valid visit count), and before whose window there are some."""
+    usable = lambda until, days: gate_rows(arrivals, until, days).limit(1).count() > 0
     leads = first_copies(arrivals, ["EventTime"])
     first, last = leads.agg(F.min(F.unix_seconds("EventTime")), F.max(F.unix_seconds("EventTime"))).first()
     if first is None:
@@ -96,7 +97,8 @@ def run_times(arrivals: DataFrame, days: int = 30) -> list[datetime]:
     first, last = (datetime.fromtimestamp(s, timezone.utc) for s in (first, last))
     run, found = first.replace(day=1, hour=RUN_HOUR, minute=0, second=0, microsecond=0), []
     while run <= last + timedelta(days=days):
-        if first < run - timedelta(days=days) and gate_rows(arrivals, run, days).limit(1).count():
+        start = run - timedelta(days=days)
+        if first < start and usable(run, days) and usable(start, (start - first).days + 1):
             found.append(run)
         run = (run + timedelta(days=32)).replace(day=1)
     return found

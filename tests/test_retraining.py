@@ -6,6 +6,7 @@ import os
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadlens.plans import modeling, retraining
 from leadlens.sources import tables
@@ -45,3 +46,10 @@ def test_a_run_finds_the_live_model(spark, sf001, tmp_path, monkeypatch):
 
 def test_no_leads(spark, sf001):
     assert retraining.run_times(tables.lead_arrivals(spark, sf001).limit(0)) == []
+
+
+def test_unlabelled_leads_start_no_run(spark, sf0001):
+    """Without labels before mid-April, the run of May has no older lead to go by."""
+    known = F.when(F.col("EventTime") >= F.lit(datetime(2025, 4, 15, tzinfo=timezone.utc)), F.col("ContactedAgent"))
+    arrivals = tables.lead_arrivals(spark, sf0001).withColumn("ContactedAgent", known)
+    assert [run.month for run in retraining.run_times(arrivals)] == [6]
