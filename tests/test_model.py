@@ -123,6 +123,14 @@ def test_stream_equals_batch_and_restart_repeats_nothing(spark, sf0001, trained,
     assert sorted(map(tuple, seen.select("first_file", *report.columns[1:]).collect())) == sorted(map(tuple, report.collect()))
 
 
+def test_stream_plans_the_model_once(spark, sf0001, trained, tmp_path, monkeypatch):
+    landing, plans = str(tmp_path / "landing"), []
+    tables.lead_arrivals(spark, sf0001).limit(60).repartition(4).write.parquet(landing)
+    monkeypatch.setattr(jobs, "score", lambda *args: plans.append(args) or score(*args))
+    assert jobs.stream_score_arrivals(spark, trained[1], landing, str(tmp_path / "out")).count() > 0
+    assert len(plans) == 1
+
+
 def test_stream_reads_missing_column_as_null(spark, trained, tmp_path):
     _, model_path, _ = trained
     staged, flat = tmp_path / "staged", tmp_path / "flat"
