@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.stats import exact_auc
-from leadlens.operators.served import first_copies
-from leadlens.plans.modeling import gate_rows
+from leadlens.plans.modeling import gate_leads, gate_window
 from leadlens.plans.training import fit_model, with_p_contact
 from leadlens.session import scratch_path
 from leadlens.sources import tables
-from leadlens.sources.files import exists, load_model, save_model
+from leadlens.sources.files import exists, load_model, save_model, write_table
 from leadlens.spec import LEAD_SPEC, PRIORITY_THRESHOLD
 
 log = logging.getLogger(__name__)
@@ -63,14 +62,18 @@ def holdout_auc(rows: DataFrame) -> tuple[PipelineModel | None, float | None, in
 def retrain(spark: SparkSession, arrivals: DataFrame, run_at: datetime, out_dir: str, days: int = 30, threshold: float = 0.85) -> Row:
     """One run: learn from the last ``days`` days, and go live if the holdout AUC exceeds
     ``threshold`` and the day after shows no lower contact rate than the live model's."""
+    return _retrain(spark, gate_leads(arrivals), run_at, out_dir, days, threshold)
+
+
+def _retrain(spark: SparkSession, leads: DataFrame, run_at: datetime, out_dir: str, days: int = 30, threshold: float = 0.85) -> Row:
     live = live_model(spark, out_dir, run_at)
-    rows = gate_rows(arrivals, run_at, days).persist()
+    rows = gate_window(leads, run_at, days).persist()
     model, auc, n_fit, n_holdout = holdout_auc(rows)
     rows.unpersist()
     new_rate = live_rate = None
     decision = "rejected"
     if auc is not None and auc > threshold:
-        watched = gate_rows(arrivals, run_at + timedelta(days=1), 1).persist()
+        watched = gate_window(leads, run_at + timedelta(days=1), 1).persist()
         new_rate = high_priority_rate(model, watched)
         live_rate = high_priority_rate(load_model(_folder(out_dir, "models", live)), watched) if live else None
         watched.unpersist()
@@ -89,26 +92,31 @@ def retrain(spark: SparkSession, arrivals: DataFrame, run_at: datetime, out_dir:
 
 def run_times(arrivals: DataFrame, days: int = 30) -> list[datetime]:
     """The monthly runs whose window holds usable leads (labelled, with a valid visit count), and before whose window there are some."""
-    usable = lambda until, days: gate_rows(arrivals, until, days).limit(1).count() > 0
-    leads = first_copies(arrivals, ["EventTime"])
+    return _run_times(gate_leads(arrivals), days)
+
+
+def _run_times(leads: DataFrame, days: int = 30) -> list[datetime]:
     first, last = leads.agg(F.min(F.unix_seconds("EventTime")), F.max(F.unix_seconds("EventTime"))).first()
     if first is None:
         return []
     first, last = (datetime.fromtimestamp(s, timezone.utc) for s in (first, last))
     run, found = first.replace(day=1, hour=RUN_HOUR, minute=0, second=0, microsecond=0), []
     while run <= last + timedelta(days=days):
-        start = run - timedelta(days=days)
-        if first < start and usable(run, days) and usable(start, (start - first).days + 1):
+        if first < run - timedelta(days=days) and not gate_window(leads, run, days).isEmpty():
             found.append(run)
         run = (run + timedelta(days=32)).replace(day=1)
     return found
 
 
 def automated_retraining(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every monthly run that the arrived leads allow, in order, with its figures and decision."""
-    arrivals, out = tables.lead_arrivals(spark, tables_dir), out_dir or scratch_path(spark, "retraining")
-    for run_at in run_times(arrivals):
-        retrain(spark, arrivals, run_at, out)
+    """Every monthly run that the arrived leads allow, in order, with its figures and decision.
+
+    The leads' first copies are worked out once and stored; each run reads its own days of them."""
+    out, stored = out_dir or scratch_path(spark, "retraining"), scratch_path(spark, "usable-leads")
+    write_table(gate_leads(tables.lead_arrivals(spark, tables_dir)), stored)
+    leads = spark.read.parquet(stored)
+    for run_at in _run_times(leads):
+        _retrain(spark, leads, run_at, out)
     if not exists(spark, f"{out}/runs"):
         return spark.createDataFrame([], RUN_SCHEMA)
     runs = spark.read.schema(RUN_SCHEMA).parquet(f"{out}/runs")

@@ -14,7 +14,7 @@ from leadlens.operators.monitoring import data_quality
 from leadlens.operators.prepare import is_fit, is_training, modelling_rows
 from leadlens.plans import modeling
 from leadlens.plans.scoring import score, split_negative_visits
-from leadlens.plans.training import train_lead_model
+from leadlens.plans.training import dealt_out, train_lead_model
 from leadlens.sources import tables
 from leadlens.spec import GEO_COLUMNS, MODEL_COLUMNS
 from leadlens.streaming import jobs
@@ -35,6 +35,14 @@ def test_metrics_are_sane(trained):
     assert m["n_validation"] >= 500 and m["auc"] >= 0.75
 
 
+def test_training_rows_come_in_even_parts(spark, sf001):
+    """However few files the table has, and in the same order whatever order it is stored in."""
+    rows = tables.lead_records(spark, sf001).select("LeadNumber").distinct()
+    parts = [dealt_out(r, per_task=100).rdd.glom().map(lambda part: [r[0] for r in part]).collect()
+             for r in (rows.coalesce(1), rows.orderBy(F.desc("LeadNumber")))]
+    assert parts[0] == parts[1] and max(map(len, parts[0])) < 200
+
+
 def test_counts_match_split(spark, sf001, trained):
     m, _, _ = trained
     rows = modelling_rows(tables.lead_records(spark, sf001)).where(is_training())

@@ -53,3 +53,10 @@ def test_unlabelled_leads_start_no_run(spark, sf0001):
     known = F.when(F.col("EventTime") >= F.lit(datetime(2025, 4, 15, tzinfo=timezone.utc)), F.col("ContactedAgent"))
     arrivals = tables.lead_arrivals(spark, sf0001).withColumn("ContactedAgent", known)
     assert [run.month for run in retraining.run_times(arrivals)] == [6]
+
+
+def test_first_copies_are_worked_out_once(spark, sf0001, monkeypatch):
+    calls, first_copies = [], modeling.first_copies
+    monkeypatch.setattr(modeling, "first_copies", lambda *args: calls.append(args) or first_copies(*args))
+    assert retraining.automated_retraining(spark, sf0001).count() > 0
+    assert len(calls) == 1
