@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.stats import classifier_metrics
 from leadlens.operators import features as feat
-from leadlens.plans.training import training_rows
+from leadlens.plans.training import fit_pipeline, training_rows
 from leadlens.session import scratch_path
 from leadlens.sources import tables
 from leadlens.sources.files import save_metrics, save_model
@@ -42,7 +42,7 @@ def ensemble_model(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = out_dir or scratch_path(spark, "ensemble")
     rows, _ = training_rows(tables.lead_records(spark, tables_dir))
     rows = rows.persist()
-    model = ensemble_pipeline().fit(rows.where("fit"))
+    model = fit_pipeline(ensemble_pipeline(), rows.where("fit"))
     save_model(model, f"{out}/model")
     scored = ensemble_scores(model, rows.where(~F.col("fit"))).select("ProspectID", "LeadNumber", LEAD_SPEC.label, *SCORES).persist()
     long = scored.unpivot([LEAD_SPEC.label], list(SCORES), "model", "score")
