@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadlens.spec import ARRIVAL_SCHEMA
 from leadlens.streaming import jobs, keyed_table
+from leadlens.streaming.sources import arrival_stream
 
 T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -212,3 +213,21 @@ def test_a_batch_opens_only_its_own_days(spark, tmp_path):
     land_new(rows(1, 2), 0, path, "id", "at", "day")
     (tmp_path / "t" / "day=2025-03-02" / "batch=0" / "broken.parquet").write_bytes(b"not a table")
     assert [r["id"] for r in land_new(rows(2, 9), 1, path, "id", "at", "day").collect()] == [9]
+
+
+def test_listing_takes_few_tasks(spark, tmp_path):
+    """A task for each landed folder would take much longer than reading them."""
+    sc, landing = spark.sparkContext, str(tmp_path / "landing")
+    most = 4 * sc.defaultParallelism
+    n = max(most, 32) + 10
+    spark.range(n).selectExpr("id AS LeadNumber", "id AS arrival_file").coalesce(1).write.partitionBy("arrival_file").parquet(landing)
+    sc.setJobGroup("listing", "lists the landed folders")
+    try:
+        bad = jobs.stream_quarantine_bad_rows(spark, landing, str(tmp_path / "out"))
+        arrival_stream(spark, landing)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) <= most
+    assert bad.count() == 0 and spark.read.parquet(str(tmp_path / "out" / "valid")).count() == n
