@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.stats import classifier_metrics
-from leadlens.operators.features import lead_pipeline
+from leadlens.operators.features import feature_stages, forest
 from leadlens.operators.prepare import is_fit, is_training, labelled, valid_visits
 from leadlens.operators.profile import with_totals
 from leadlens.sources.files import save_metrics, save_model
@@ -61,8 +61,19 @@ def fit_pipeline(pipeline: Pipeline, fit_rows: DataFrame) -> PipelineModel:
 
 
 def fit_model(fit_rows: DataFrame, spec: FeatureSpec = LEAD_SPEC) -> PipelineModel:
-    """Fit features and forest on ``fit_rows`` only."""
-    return fit_pipeline(lead_pipeline(spec), fit_rows)
+    """Fit features and forest on ``fit_rows`` only.
+
+    The forest reads its rows several times, so their feature vectors are made once and kept meanwhile."""
+    rows = dealt_out(fit_rows).persist()
+    vectors = None
+    try:
+        features = Pipeline(stages=feature_stages(spec)).fit(rows)
+        vectors = features.transform(rows).select("features", spec.label).persist()
+        return PipelineModel([*features.stages, forest(spec).fit(vectors)])
+    finally:
+        if vectors is not None:
+            vectors.unpersist()
+        rows.unpersist()
 
 
 def holdout_metrics(model: PipelineModel, rows: DataFrame, spec: FeatureSpec = LEAD_SPEC) -> DataFrame:

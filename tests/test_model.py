@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadlens.operators import features as feat
 from leadlens.operators.monitoring import data_quality
 from leadlens.operators.prepare import is_fit, is_training, modelling_rows
-from leadlens.plans import modeling
+from leadlens.plans import modeling, training
 from leadlens.plans.scoring import score, split_negative_visits
 from leadlens.plans.training import dealt_out, train_lead_model
 from leadlens.sources import tables
@@ -213,3 +213,20 @@ def test_scoring_stream_command_line(spark, sf0001, trained, tmp_path, capsys):
     ok, _ = split_negative_visits(tables.lead_arrivals(spark, sf0001))
     assert spark.read.parquet(f"{out}/scores").count() == ok.count()
     assert "scores in" in capsys.readouterr().out
+
+
+def test_forest_learns_from_kept_vectors(spark, sf0001, monkeypatch):
+    """The forest reads its rows several times; their vectors aren't made anew each time."""
+    kept, make = [], training.forest
+
+    class Watched:
+        def __init__(self, spec):
+            self.forest = make(spec)
+
+        def fit(self, rows):
+            kept.append(rows.is_cached)
+            return self.forest.fit(rows)
+
+    monkeypatch.setattr(training, "forest", Watched)
+    rows = modelling_rows(tables.lead_records(spark, sf0001))
+    assert "probability" in training.fit_model(rows).transform(rows).columns and kept == [True]
